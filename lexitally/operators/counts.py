@@ -10,6 +10,8 @@ holds a third of all occurrences is expanded by many tasks, never by one.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,51 +19,54 @@ from pyspark.sql import functions as F
 DEFAULT_CHUNK = 1 << 16
 
 
-def word_totals(words: DataFrame, key: str = "word", count: str = "count") -> DataFrame:
+def word_totals(
+    words: DataFrame, key: str | Sequence[str] = "word", count: str = "count"
+) -> DataFrame:
     """One row per distinct ``key`` with its number of occurrences (bigint).
 
     Plans as partial aggregate -> exchange on the key -> final aggregate, so each task
     ships one row per distinct word rather than one per occurrence.
     """
-    return words.groupBy(key).agg(F.count(F.lit(1)).cast("long").alias(count))
+    keys = [key] if isinstance(key, str) else list(key)
+    return words.groupBy(*keys).agg(F.count(F.lit(1)).cast("long").alias(count))
 
 
 def expand_ranges(
     ranges: DataFrame,
-    key: str = "word",
+    key: str | Sequence[str] = "word",
     first: str = "first",
     last: str = "last",
     count: str = "count",
     chunk_size: int = DEFAULT_CHUNK,
     partitions: int | None = None,
 ) -> DataFrame:
-    """Expand rows ``(key, first, last)`` into rows ``(key, count)`` for every count in
-    ``first..last``.
+    """Expand rows ``(key..., first, last)`` into rows ``(key..., count)`` for every
+    count in ``first..last``.
 
     Each range is first cut into chunks of ``chunk_size`` counts; chunk rows are then
     hash-distributed on (key, chunk) over a fixed number of partitions, so a range of
-    billions is generated by many tasks in parallel. On a batch frame the partition
-    count is fixed (not coalesced by adaptive execution), because the tiny chunk rows
-    expand into the full output after the exchange.
+    billions is generated by many tasks in parallel. The partition count is fixed (not
+    coalesced by adaptive execution), because the tiny chunk rows expand into the full
+    output after the exchange.
     """
+    keys = [key] if isinstance(key, str) else list(key)
     lo, hi = F.col(first).cast("long"), F.col(last).cast("long")
     n_chunks = F.floor((hi - lo) / F.lit(chunk_size)).cast("long")
     chunked = ranges.where(hi >= lo).select(
-        F.col(key),
+        *[F.col(k) for k in keys],
         lo.alias("_lo"),
         hi.alias("_hi"),
         F.explode(F.sequence(F.lit(0).cast("long"), n_chunks)).alias("_chunk"),
     )
-    if not ranges.isStreaming:
-        spark = ranges.sparkSession
-        n = partitions or max(
-            int(spark.conf.get("spark.sql.shuffle.partitions")),
-            spark.sparkContext.defaultParallelism,
-        )
-        chunked = chunked.repartition(n, key, "_chunk")
+    spark = ranges.sparkSession
+    n = partitions or max(
+        int(spark.conf.get("spark.sql.shuffle.partitions")),
+        spark.sparkContext.defaultParallelism,
+    )
+    chunked = chunked.repartition(n, *keys, "_chunk")
     start = F.col("_lo") + F.col("_chunk") * F.lit(chunk_size)
     end = F.least(start + F.lit(chunk_size - 1), F.col("_hi"))
-    return chunked.select(F.col(key), F.explode(F.sequence(start, end)).alias(count))
+    return chunked.select(*[F.col(k) for k in keys], F.explode(F.sequence(start, end)).alias(count))
 
 
 def running_counts(

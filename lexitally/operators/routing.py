@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lexitally.functions.text import utf16_units
-from lexitally.operators.counts import running_counts
+from lexitally.operators.counts import expand_ranges, word_totals
 
 # Route tags: the two side outputs and the main output.
 OVER_FIVE = "overFive"
@@ -57,14 +57,17 @@ def route_totals(routed: DataFrame, route: str = "route") -> DataFrame:
 
 
 def routed_counts(routed: DataFrame, word: str = "word", route: str = "route") -> DataFrame:
-    """The three outputs together: side rows with count 1, and running counts on main.
+    """The three outputs together, from one pass over the input: side rows with count 1,
+    and running counts on main. Columns ``route, word, count``; one row per occurrence.
 
-    Columns ``route, word, count``; one row per occurrence.
+    Occurrences are counted per (route, word) with a map-side combined aggregate; a main
+    word seen n times expands to counts 1..n and a side word to n rows of count 1, both
+    through the chunked expansion that spreads a hot word over many tasks.
     """
-    sides = routed.where(F.col(route) != MAIN).select(
-        F.col(route), F.col(word), F.lit(1).cast("long").alias("count")
+    totals = word_totals(routed, [route, word], "_n")
+    spans = totals.select(route, word, F.lit(1).cast("long").alias("_first"), F.col("_n").alias("_last"))
+    expanded = expand_ranges(spans, [route, word], "_first", "_last", "_c")
+    on_main = F.col(route) == MAIN
+    return expanded.select(
+        F.col(route), F.col(word), F.when(on_main, F.col("_c")).otherwise(F.lit(1).cast("long")).alias("count")
     )
-    main = running_counts(routed.where(F.col(route) == MAIN).select(word), word).select(
-        F.lit(MAIN).alias(route), F.col(word), F.col("count")
-    )
-    return sides.unionByName(main)

@@ -156,3 +156,10 @@ WITH r AS (
 )
 SELECT gen_id, value, copies::BIGINT AS copies FROM ranked WHERE rn = 1
 """
+
+ROUTED_BRANCHES_SQL = f"""
+WITH {_TEXT_LINES}, {_positioned(_WS_ARRAY)}, {_routed()}
+SELECT route, word,
+  CASE WHEN route = 'main' THEN row_number() OVER (PARTITION BY route, word) ELSE 1 END::BIGINT AS count
+FROM routed
+"""

@@ -1,6 +1,7 @@
 """Readers: tables, text files, line feeds, topics and the seeded generator."""
 
 from lexitally.sources.feed import read_line_feed
+from lexitally.sources.files import watch_folder
 from lexitally.sources.generator import generated_rows, generated_strings_of, rate_stream
 from lexitally.sources.tables import read_table
 from lexitally.sources.text_files import read_text_files
@@ -17,4 +18,5 @@ __all__ = [
     "read_topic",
     "read_topic_files",
     "topic_text",
+    "watch_folder",
 ]

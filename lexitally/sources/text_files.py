@@ -5,9 +5,9 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from lexitally.functions.text import strip_final_cr
+from lexitally.sources.files import file_path_of_row
 
 
 def read_text_files(
@@ -23,6 +23,4 @@ def read_text_files(
     if not paths:
         return spark.createDataFrame([], f"{path} string, {line} string")
     raw = spark.read.option("lineSep", "\n").text(paths)
-    return raw.select(
-        F.col("_metadata.file_path").alias(path), strip_final_cr("value").alias(line)
-    )
+    return raw.select(file_path_of_row().alias(path), strip_final_cr("value").alias(line))
