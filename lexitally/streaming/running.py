@@ -1,20 +1,31 @@
 """Running counts on a stream: one output row per occurrence, numbered 1, 2, 3, ...
 
-The count of each word lives in Spark's state store (one long per word) and survives
-restarts through the checkpoint. To keep a hot word from flooding one task, rows are
-first counted per word within each Arrow batch (a map-side combine, before the
-exchange), so the stateful step sees at most one row per word per input batch. It emits
-ranges ``first..last`` of new counts, cut into chunks, and the chunks are expanded to
-rows in the JVM after a round-robin exchange.
-
-Rows that should not be counted (side outputs of a routing) go through the same single
-pass: they keep count 1 per occurrence and never touch the state.
+The totals live in Spark's state store and survive restarts through the checkpoint.
+Python stateful steps pay a fixed cost per group and per state access, far above the
+cost of counting, so the state is not kept per word: words are hashed into a fixed
+number of buckets, and each bucket's state holds the totals of all its words as
+arrays. Per micro-batch the stateful step runs once per touched bucket and merges the
+batch's counts into the bucket's totals with vectorized pandas operations.
+
+Before the exchange, rows are counted per word within each Arrow batch (a map-side
+combine), so a hot word sends one row per input batch, not one per occurrence. The
+stateful step emits ranges ``first..last`` of new counts, cut into chunks, and the
+chunks are expanded to rows in the JVM after a round-robin exchange.
+
+Rows that should not be counted (side outputs of a routing) take the same single pass:
+they keep count 1 per occurrence and never enter the state.
+
+The number of buckets is part of the state's layout: keep it fixed for the life of a
+checkpoint. Choose it near the number of state partitions times a small factor; each
+bucket's arrays are rewritten when the bucket is touched, so more buckets mean smaller
+rewrites and more calls.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,11 +33,14 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from lexitally.operators.counts import DEFAULT_CHUNK
 
+DEFAULT_BUCKETS = 256
+
 _FLAG = "_running"
+_BUCKET = "_bucket"
 
 
 def _partial_counter(keys: Sequence[str]):
-    group_cols = [*keys, _FLAG]
+    group_cols = [_BUCKET, *keys, _FLAG]
 
     def count_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
@@ -39,27 +53,58 @@ def _partial_counter(keys: Sequence[str]):
     return count_batches
 
 
+def _spans(first: np.ndarray, n: np.ndarray, chunk_size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Cut ranges ``first .. first+n-1`` into pieces of at most ``chunk_size``; returns
+    (row index, piece start, piece end)."""
+    pieces = (n + chunk_size - 1) // chunk_size
+    rows = np.repeat(np.arange(len(n)), pieces)
+    offset = np.arange(len(rows)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
+    starts = first[rows] + offset * chunk_size
+    ends = np.minimum(starts + chunk_size - 1, first[rows] + n[rows] - 1)
+    return rows, starts, ends
+
+
 def _advancer(keys: Sequence[str], chunk_size: int):
-    names = [*keys, _FLAG]
+    keys = list(keys)
 
-    def advance(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState):
-        added = 0
-        for pdf in batches:
-            added += int(pdf["_n"].sum())
-        running = bool(key[-1])
-        spans: list[tuple[int, int, int]] = []
-        if running:
-            before = int(state.get[0]) if state.exists else 0
-            state.update((before + added,))
-            for lo in range(before + 1, before + added + 1, chunk_size):
-                spans.append((lo, min(lo + chunk_size - 1, before + added), 1))
-        else:
-            for done in range(0, added, chunk_size):
-                spans.append((1, 1, min(chunk_size, added - done)))
-        out = pd.DataFrame(spans, columns=["_first", "_last", "_times"])
-        for name, value in zip(names, key):
-            out[name] = value
-        yield out[[*names, "_first", "_last", "_times"]]
+    def advance(bucket: tuple, batches: Iterator[pd.DataFrame], state: GroupState):
+        pdf = pd.concat(list(batches), ignore_index=True)
+        counts = pdf.groupby([*keys, _FLAG], sort=False, dropna=False)["_n"].sum().reset_index()
+        outputs = []
+
+        running = counts[counts[_FLAG].astype(bool)]
+        if len(running):
+            if state.exists:
+                stored = state.get
+                index = pd.MultiIndex.from_arrays([list(a) for a in stored[:-1]], names=keys)
+                totals = pd.Series(np.asarray(stored[-1], dtype="int64"), index=index)
+            else:
+                totals = pd.Series([], dtype="int64", index=pd.MultiIndex.from_arrays([[]] * len(keys), names=keys))
+            batch_index = pd.MultiIndex.from_frame(running[keys])
+            added = running["_n"].to_numpy(dtype="int64")
+            before = totals.reindex(batch_index).fillna(0).to_numpy(dtype="int64")
+            after = pd.Series(before + added, index=batch_index)
+            merged = pd.concat([totals[~totals.index.isin(batch_index)], after])
+            state.update(
+                tuple(list(merged.index.get_level_values(i)) for i in range(len(keys)))
+                + (merged.to_numpy(dtype="int64").tolist(),)
+            )
+            rows, starts, ends = _spans(before + 1, added, chunk_size)
+            out = running[keys].iloc[rows].reset_index(drop=True)
+            out["_first"], out["_last"], out["_times"] = starts, ends, 1
+            outputs.append(out)
+
+        side = counts[~counts[_FLAG].astype(bool)]
+        if len(side):
+            n = side["_n"].to_numpy(dtype="int64")
+            rows, starts, ends = _spans(np.ones(len(n), dtype="int64"), n, chunk_size)
+            out = side[keys].iloc[rows].reset_index(drop=True)
+            out["_first"], out["_last"], out["_times"] = 1, 1, ends - starts + 1
+            outputs.append(out)
+
+        for out in outputs:
+            out["_bucket"] = bucket[0]
+            yield out[[_BUCKET, *keys, "_first", "_last", "_times"]]
 
     return advance
 
@@ -70,22 +115,25 @@ def counted_stream(
     running: Column | None = None,
     count: str = "count",
     chunk_size: int = DEFAULT_CHUNK,
+    buckets: int = DEFAULT_BUCKETS,
     partitions: int | None = None,
 ) -> DataFrame:
-    """One row per input row: ``keys`` and ``count``.
+    """One row per input row: ``keys`` (strings) and ``count``.
 
     Where ``running`` is true (default: every row) the count is the running number of
     occurrences of the key so far; elsewhere it is 1.
     """
     keys = list(keys)
     flag = F.lit(True) if running is None else running
-    flagged = df.select(*[F.col(k) for k in keys], flag.alias(_FLAG))
-    key_ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in flagged.schema.fields)
-    partial = flagged.mapInPandas(_partial_counter(keys), f"{key_ddl}, _n bigint")
-    spans = partial.groupBy(*keys, _FLAG).applyInPandasWithState(
+    bucket = F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(int(buckets))).cast("int")
+    flagged = df.select(bucket.alias(_BUCKET), *[F.col(k).cast("string") for k in keys], flag.alias(_FLAG))
+    key_ddl = ", ".join(f"`{k}` string" for k in keys)
+    partial = flagged.mapInPandas(_partial_counter(keys), f"{_BUCKET} int, {key_ddl}, {_FLAG} boolean, _n bigint")
+    state_ddl = ", ".join(f"`{k}` array<string>" for k in keys) + ", totals array<bigint>"
+    spans = partial.groupBy(_BUCKET).applyInPandasWithState(
         _advancer(keys, chunk_size),
-        f"{key_ddl}, _first bigint, _last bigint, _times bigint",
-        "total bigint",
+        f"{_BUCKET} int, {key_ddl}, _first bigint, _last bigint, _times bigint",
+        state_ddl,
         "append",
         GroupStateTimeout.NoTimeout,
     )
