@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from lexitally.functions.text import utf16_units
 from lexitally.operators.counts import expand_ranges, word_totals
+from lexitally.operators.custom import route as route_rows
 
 # Route tags: the two side outputs and the main output.
 OVER_FIVE = "overFive"
@@ -25,16 +26,11 @@ def route_by_length(words: DataFrame, word: str = "word", route: str = "route")
     """Add ``route`` and suffix ``word`` on the side routes; other columns are kept."""
     units = utf16_units(word)
     w = F.col(word)
-    return words.withColumns(
-        {
-            route: F.when(units > 5, F.lit(OVER_FIVE))
-            .when(units == 5, F.lit(EQUAL_FIVE))
-            .otherwise(F.lit(MAIN)),
-            word: F.when(units > 5, F.concat(w, F.lit(">5")))
-            .when(units == 5, F.concat(w, F.lit("=5")))
-            .otherwise(w),
-        }
-    )
+    rules = [
+        (OVER_FIVE, units > 5, F.concat(w, F.lit(">5"))),
+        (EQUAL_FIVE, units == 5, F.concat(w, F.lit("=5"))),
+    ]
+    return route_rows(words, rules, MAIN, value=word, tag=route)
 
 
 def side_branch(routed: DataFrame, tag: str, word: str = "word", route: str = "route") -> DataFrame:

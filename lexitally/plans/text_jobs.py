@@ -7,12 +7,15 @@ removed.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexitally.functions.render import console_line, message_line, tuple_line
 from lexitally.functions.text import utf16_units
 from lexitally.operators.counts import running_counts, word_totals as count_words
+from lexitally.operators.custom import flat_map, map_values, reduce_by_key
 from lexitally.operators.routing import (
     MAIN,
     OVER_FIVE,
@@ -91,3 +94,29 @@ def side_branch_tokens(
 def route_token_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many word occurrences fall on each of the three routes: ``route, tokens``."""
     return route_totals(route_by_length(split_ws(text_lines(spark, tables_dir))))
+
+
+def custom_functions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Normalized word totals computed through the Python fallbacks of the user-function
+    operators: a Python tokenizer, a Python key selector and a Python combiner. The
+    result equals ``word_totals``; the job shows the fallbacks keep the semantics."""
+    lines = text_lines(spark, tables_dir)
+    words = flat_map(lines, python_normalized_words, source="line", out="word")
+    keyed = map_values(words, _identity, source="word", out="word").withColumn("one", F.lit(1).cast("long"))
+    return reduce_by_key(keyed, "word", "one", _add, key_name="word").withColumnRenamed("one", "count")
+
+
+_PY_WORD = re.compile("[a-z0-9_]+")
+
+
+def python_normalized_words(line: str) -> list[str]:
+    """The normalizing tokenizer in Python: lower-case, then ASCII word runs."""
+    return _PY_WORD.findall(line.lower())
+
+
+def _identity(value):
+    return value
+
+
+def _add(a, b):
+    return a + b
