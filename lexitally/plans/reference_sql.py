@@ -163,3 +163,10 @@ SELECT route, word,
   CASE WHEN route = 'main' THEN row_number() OVER (PARTITION BY route, word) ELSE 1 END::BIGINT AS count
 FROM routed
 """
+
+ORDERED_RUNNING_WORD_COUNTS_SQL = f"""
+WITH {_TEXT_LINES}, {_positioned(_NORM_ARRAY)}
+SELECT path, line_no, pos::INTEGER AS pos, word,
+  (row_number() OVER (PARTITION BY word ORDER BY path, line_no, pos))::BIGINT AS count
+FROM tokens
+"""

@@ -16,6 +16,7 @@ from lexitally.functions.render import console_line, message_line, tuple_line
 from lexitally.functions.text import utf16_units
 from lexitally.operators.counts import running_counts, word_totals as count_words
 from lexitally.operators.custom import flat_map, map_values, reduce_by_key
+from lexitally.operators.ordered import ordered_running_counts
 from lexitally.operators.routing import (
     MAIN,
     OVER_FIVE,
@@ -120,3 +121,15 @@ def _identity(value):
 
 def _add(a, b):
     return a + b
+
+
+def ordered_running_word_counts(
+    spark: SparkSession, tables_dir: str, lines_per_block: int = 256
+) -> DataFrame:
+    """Running count of every normalized word occurrence in file order: ``path,
+    line_no, pos, word, count``, where count numbers a word's occurrences by (path,
+    line_no, pos). This is the per-record running sum, attached to its record."""
+    tokens = normalize(text_lines(spark, tables_dir, ("path", "line_no")), keep=("path", "line_no"), pos="pos")
+    blocks = [F.col("path"), F.floor(F.col("line_no") / F.lit(lines_per_block))]
+    counted = ordered_running_counts(tokens, "word", ("path", "line_no", "pos"), blocks)
+    return counted.select("path", "line_no", "pos", "word", "count")

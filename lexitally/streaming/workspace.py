@@ -3,25 +3,32 @@
 Every folder lives under the shared checkpoint folder the cluster names in
 ``spark.checkpoint.dir`` (or the one set on the SparkContext), so that a job that loses
 an executor, or restarts on another machine, finds its state again. A machine-local
-temporary folder would not survive that and is never used here.
+temporary folder would not survive that; it is used only by a local-mode session that
+names no checkpoint folder, and then set as that session's checkpoint folder.
 """
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session; raises when none is configured."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    """The shared checkpoint folder of the session.
+
+    Raises on a cluster session without one; a local session without one gets a new
+    temporary folder.
+    """
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "no checkpoint folder: set spark.checkpoint.dir to a folder shared by the cluster"
+            )
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))
         root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError(
-            "no checkpoint folder: set spark.checkpoint.dir to a folder shared by the cluster"
-        )
     return root.rstrip("/")
 
 

@@ -32,6 +32,8 @@ JOBS = [
     (topic_jobs.published_dedup, sql.PUBLISHED_DEDUP_SQL),
     (feed_jobs.hourly_window_word_counts, sql.HOURLY_WINDOW_WORD_COUNTS_SQL),
     (generator_jobs.generated_strings, sql.GENERATED_STRINGS_SQL),
+    (text_jobs.custom_functions, sql.WORD_TOTALS_SQL),
+    (text_jobs.ordered_running_word_counts, sql.ORDERED_RUNNING_WORD_COUNTS_SQL),
 ]
 
 
