@@ -16,12 +16,13 @@ from lexitally.functions.generator import generated_string
 from lexitally.functions.payload import payload_text
 from lexitally.functions.render import console_line, message_line
 from lexitally.functions.text import normalized_words, whitespace_split
+from lexitally.operators.dedup import first_copy_per_id, header_record_id
 from lexitally.operators.routing import MAIN, route_by_length
 from lexitally.operators.tokenize import explode_words
 from lexitally.sinks.topic import publish_stream, record_id_header, to_messages
 from lexitally.streaming.running import counted_stream, running_counts_stream
 from lexitally.streaming.runner import start
-from lexitally.streaming.totals import start_word_totals
+from lexitally.streaming.totals import start_changes, start_word_totals
 from lexitally.streaming.windows import windowed_counts_stream
 
 
@@ -268,7 +269,27 @@ def feed_topic_publish(
 
 def dedup_published_frame(records: DataFrame, id_header: str = "gen_id") -> DataFrame:
     """Drop every record whose header id was seen before (reader-side duplicate removal)."""
-    from lexitally.operators.dedup import header_record_id
-
     with_id = records.withColumn(id_header, header_record_id("headers", id_header))
     return with_id.where(F.col(id_header).isNotNull()).dropDuplicates([id_header])
+
+
+def first_copies_frame(records: DataFrame, topic: str = "gen-strings", id_header: str = "gen_id") -> DataFrame:
+    """Per record id of ``topic``: the value of its earliest copy by (timestamp,
+    partition, offset) and the number of copies, kept in the state store."""
+    with_id = records.where(F.col("topic") == topic).withColumn(
+        id_header, header_record_id("headers", id_header)
+    )
+    return first_copy_per_id(with_id, id_header)
+
+
+def published_first_copies(
+    records: DataFrame,
+    changes: str,
+    checkpoint: str,
+    topic: str = "gen-strings",
+    id_header: str = "gen_id",
+    trigger: dict | None = None,
+) -> StreamingQuery:
+    """Read a topic written at least once as a stream and keep one copy per record id;
+    each batch writes the ids whose first copy or count changed."""
+    return start_changes(first_copies_frame(records, topic, id_header), changes, checkpoint, trigger)

@@ -52,6 +52,34 @@ def start_word_totals(
     )
 
 
+def start_changes(
+    aggregated: DataFrame,
+    changes: str,
+    checkpoint: str,
+    trigger: dict | None = None,
+    query_name: str | None = None,
+) -> StreamingQuery:
+    """Run a streaming aggregate in update mode, writing each batch's changed rows."""
+    return start(
+        aggregated,
+        checkpoint,
+        sink="foreachBatch",
+        output_mode="update",
+        trigger=trigger,
+        query_name=query_name,
+        for_each_batch=ChangeWriter(changes),
+    )
+
+
+def latest_rows(spark: SparkSession, changes: str, key: str, schema: str) -> DataFrame:
+    """The latest change of every ``key`` among the written batches; ``schema`` names
+    the changed rows' columns."""
+    rows = spark.read.schema(f"{schema}, batch_id bigint").parquet(changes)
+    columns = [c for c in rows.columns if c not in (key, "batch_id")]
+    latest = F.max_by(F.struct(*columns), "batch_id").alias("_latest")
+    return rows.groupBy(key).agg(latest).select(key, "_latest.*")
+
+
 def read_changes(spark: SparkSession, changes: str) -> DataFrame:
     """All written changes: ``word, count, batch_id``."""
     return spark.read.schema(CHANGES_SCHEMA).parquet(changes)

@@ -150,3 +150,36 @@ def test_feed_publish_drops_receipts_logged_twice(spark, tmp_path):
     run_until_done(jobs.feed_topic_publish(feed_stream(spark, folder), cp, path=topic, trigger=AVAILABLE_NOW))
     got = sorted((r.value.decode(), r.headers[0].value.decode()) for r in read_published(spark, topic).collect())
     assert got == [("x ", "1"), ("y", "2"), ("y", "3")]
+
+
+def test_first_copies_stream_equals_batch(spark, tmp_path):
+    # Made-up topic records: id 7 is re-sent in a later batch with a later time.
+    from lexitally.operators.dedup import first_copy_per_id, header_record_id
+    from lexitally.sources.topic import TOPIC_SCHEMA, read_topic_files
+    from lexitally.streaming.totals import latest_rows
+
+    folder, cp, changes = str(tmp_path / "in"), str(tmp_path / "cp"), str(tmp_path / "changes")
+
+    def records(rows):
+        return spark.createDataFrame(
+            [(None, v.encode(), "gen-strings", p, o, float(t), 0, [("gen_id", i.encode())]) for v, p, o, t, i in rows],
+            "key binary, value binary, topic string, partition int, offset bigint, t double, timestampType int, "
+            "headers array<struct<key:string,value:binary>>",
+        ).selectExpr("key", "value", "topic", "partition", "offset", "timestamp_seconds(t) AS timestamp", "timestampType", "headers")
+
+    first = [("a", 0, 1, 10.0, "7"), ("b", 1, 1, 11.0, "8"), ("x", 2, 5, 12.0, "nine")]
+    second = [("a-again", 2, 9, 20.0, "7"), ("c", 0, 2, 21.0, "10")]
+    records(first).coalesce(1).write.parquet(folder)
+
+    def run():
+        stream = read_topic_files(spark, folder, streaming=True, max_files_per_trigger=1)
+        run_until_done(jobs.published_first_copies(stream, changes, cp, trigger=AVAILABLE_NOW))
+
+    run()
+    records(second).coalesce(1).write.mode("append").parquet(folder)
+    run()
+    got = latest_rows(spark, changes, "gen_id", "gen_id bigint, value binary, copies bigint")
+    batch = records(first + second).withColumn("gen_id", header_record_id())
+    expected = first_copy_per_id(batch, "gen_id")
+    assert sorted(tuple(r) for r in got.collect()) == sorted(tuple(r) for r in expected.collect())
+    assert sorted((r.gen_id, bytes(r.value), r.copies) for r in got.collect()) == [(7, b"a", 2), (8, b"b", 1), (10, b"c", 1)]
