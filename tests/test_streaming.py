@@ -183,3 +183,11 @@ def test_first_copies_stream_equals_batch(spark, tmp_path):
     expected = first_copy_per_id(batch, "gen_id")
     assert sorted(tuple(r) for r in got.collect()) == sorted(tuple(r) for r in expected.collect())
     assert sorted((r.gen_id, bytes(r.value), r.copies) for r in got.collect()) == [(7, b"a", 2), (8, b"b", 1), (10, b"c", 1)]
+
+
+def test_console_sink_runs(spark, tmp_path):
+    folder, cp = str(tmp_path / "in"), str(tmp_path / "cp")
+    land_lines(spark, folder, [(0, "a b"), (86400.0, None)])
+    query = jobs.feed_window_word_count(feed_stream(spark, folder), cp, path=None, trigger=AVAILABLE_NOW)
+    run_until_done(query)
+    assert query.lastProgress["sink"]["description"].startswith("org.apache.spark.sql.execution.streaming")
