@@ -7,7 +7,12 @@ and a sink, and returns the started ``StreamingQuery``.
 from lexitally.streaming.running import counted_stream, running_counts_stream
 from lexitally.streaming.runner import AVAILABLE_NOW, run_until_done, start
 from lexitally.streaming.totals import latest_totals, read_changes, start_word_totals
-from lexitally.streaming.windows import windowed_counts_stream, with_processing_time
+from lexitally.streaming.windows import (
+    live_windowed_counts,
+    windowed_counts_stream,
+    with_heartbeat,
+    with_processing_time,
+)
 from lexitally.streaming.workspace import checkpoint_root, work_dir
 
 __all__ = [
@@ -15,12 +20,14 @@ __all__ = [
     "checkpoint_root",
     "counted_stream",
     "latest_totals",
+    "live_windowed_counts",
     "read_changes",
     "run_until_done",
     "running_counts_stream",
     "start",
     "start_word_totals",
     "windowed_counts_stream",
+    "with_heartbeat",
     "with_processing_time",
     "work_dir",
 ]

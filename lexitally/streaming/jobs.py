@@ -23,7 +23,7 @@ from lexitally.sinks.topic import publish_stream, record_id_header, to_messages
 from lexitally.streaming.running import counted_stream, running_counts_stream
 from lexitally.streaming.runner import start
 from lexitally.streaming.totals import start_changes, start_word_totals
-from lexitally.streaming.windows import windowed_counts_stream
+from lexitally.streaming.windows import live_windowed_counts, windowed_counts_stream
 
 
 # Totals: the latest count per word, emitted as changes after each micro-batch.
@@ -145,6 +145,21 @@ def feed_window_word_count(
     return start(frame, checkpoint, sink="parquet", path=path, trigger=trigger)
 
 
+def live_feed_window_word_count(
+    feed: DataFrame,
+    checkpoint: str,
+    size: str = "5 seconds",
+    path: str | None = None,
+    trigger: dict | None = None,
+) -> StreamingQuery:
+    """Per-window word counts of a live feed on processing time, closed on the clock
+    even while the feed is idle; printed or stored."""
+    counts = live_windowed_counts(feed.select("value"), size).withColumn("rendered", console_line())
+    if path is None:
+        return start(counts.select("rendered"), checkpoint, sink="console", trigger=trigger)
+    return start(counts, checkpoint, sink="parquet", path=path, trigger=trigger)
+
+
 def topic_text_frame(records: DataFrame, topic: str | None = None) -> DataFrame:
     """Records of ``topic`` with ``text``, the decoded payload."""
     if topic is not None:

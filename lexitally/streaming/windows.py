@@ -25,6 +25,38 @@ def with_processing_time(records: DataFrame, time: str = "proc_time") -> DataFra
     return records.withColumn(time, F.current_timestamp())
 
 
+def with_heartbeat(records: DataFrame, rows_per_second: int = 1) -> DataFrame:
+    """Union a live stream with heartbeat rows that carry no text (all columns null).
+
+    Stamped with processing time afterwards, heartbeats make every trigger advance the
+    watermark, so windows close on the clock while the feed is idle instead of waiting
+    for the next real record.
+    """
+    spark = records.sparkSession
+    ticks = spark.readStream.format("rate").option("rowsPerSecond", int(rows_per_second)).load()
+    empty = ticks.select(
+        *[F.lit(None).cast(f.dataType).alias(f.name) for f in records.schema.fields]
+    )
+    return records.unionByName(empty)
+
+
+def live_windowed_counts(
+    records: DataFrame,
+    size: str,
+    text: str = "value",
+    tokenizer: Callable[[Column | str], Column] = whitespace_split,
+    heartbeat_per_second: int = 1,
+    time: str = "proc_time",
+) -> DataFrame:
+    """Processing-time tumbling windows of a live stream, closed on the clock.
+
+    Records are stamped with processing time after a heartbeat is mixed in, so nothing
+    is ever late and an idle window still closes about one trigger after its end.
+    """
+    stamped = with_processing_time(with_heartbeat(records, heartbeat_per_second), time)
+    return windowed_counts_stream(stamped, time, size, text=text, tokenizer=tokenizer)
+
+
 def windowed_counts_stream(
     records: DataFrame,
     time: str,

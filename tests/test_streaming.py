@@ -191,3 +191,26 @@ def test_console_sink_runs(spark, tmp_path):
     query = jobs.feed_window_word_count(feed_stream(spark, folder), cp, path=None, trigger=AVAILABLE_NOW)
     run_until_done(query)
     assert query.lastProgress["sink"]["description"].startswith("org.apache.spark.sql.execution.streaming")
+
+
+def test_live_windows_close_while_feed_is_idle(spark, tmp_path):
+    import time as clock
+
+    from lexitally.streaming import live_windowed_counts
+
+    folder, cp, out = str(tmp_path / "in"), str(tmp_path / "cp"), str(tmp_path / "out")
+    land_lines(spark, folder, [(0, "a b a")])
+    counts = live_windowed_counts(feed_stream(spark, folder).select("value"), "2 seconds")
+    query = start(counts, cp, path=out, trigger={"processingTime": "1 second"})
+    try:
+        deadline = clock.time() + 40
+        rows = []
+        while clock.time() < deadline and not rows:
+            clock.sleep(2)
+            try:
+                rows = spark.read.parquet(out).collect()
+            except Exception:
+                rows = []
+    finally:
+        query.stop()
+    assert sorted((r.word, r["count"]) for r in rows) == [("a", 2), ("b", 1)]
