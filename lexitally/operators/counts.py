@@ -43,30 +43,44 @@ def expand_ranges(
     """Expand rows ``(key..., first, last)`` into rows ``(key..., count)`` for every
     count in ``first..last``.
 
-    Each range is first cut into chunks of ``chunk_size`` counts; chunk rows are then
-    hash-distributed on (key, chunk) over a fixed number of partitions, so a range of
-    billions is generated by many tasks in parallel. The partition count is fixed (not
-    coalesced by adaptive execution), because the tiny chunk rows expand into the full
-    output after the exchange.
+    Ranges are cut in two levels: groups of ``chunk_size`` chunks, then chunks of
+    ``chunk_size`` counts, so no row ever holds an array longer than ``chunk_size``.
+    After each cut the rows are hash-distributed on (key, piece) over a fixed number
+    of partitions, so a range of trillions is generated by many tasks in parallel. The
+    partition count is fixed (not coalesced by adaptive execution), because the tiny
+    piece rows expand into the full output after the exchange.
     """
     keys = [key] if isinstance(key, str) else list(key)
-    lo, hi = F.col(first).cast("long"), F.col(last).cast("long")
-    n_chunks = F.floor((hi - lo) / F.lit(chunk_size)).cast("long")
-    chunked = ranges.where(hi >= lo).select(
-        *[F.col(k) for k in keys],
-        lo.alias("_lo"),
-        hi.alias("_hi"),
-        F.explode(F.sequence(F.lit(0).cast("long"), n_chunks)).alias("_chunk"),
-    )
+    key_cols = [F.col(k) for k in keys]
     spark = ranges.sparkSession
     n = partitions or max(
         int(spark.conf.get("spark.sql.shuffle.partitions")),
         spark.sparkContext.defaultParallelism,
     )
-    chunked = chunked.repartition(n, *keys, "_chunk")
-    start = F.col("_lo") + F.col("_chunk") * F.lit(chunk_size)
-    end = F.least(start + F.lit(chunk_size - 1), F.col("_hi"))
-    return chunked.select(*[F.col(k) for k in keys], F.explode(F.sequence(start, end)).alias(count))
+    size = F.lit(chunk_size).cast("long")
+    lo, hi = F.col(first).cast("long"), F.col(last).cast("long")
+    chunks_total = F.floor((hi - lo) / size).cast("long") + 1
+    groups = ranges.where(hi >= lo).select(
+        *key_cols,
+        lo.alias("_lo"),
+        hi.alias("_hi"),
+        chunks_total.alias("_chunks"),
+        F.explode(
+            F.sequence(F.lit(0).cast("long"), F.floor((chunks_total - 1) / size).cast("long"))
+        ).alias("_group"),
+    ).repartition(n, *keys, "_group")
+    group_start = F.col("_group") * size
+    chunks = groups.select(
+        *key_cols,
+        "_lo",
+        "_hi",
+        F.explode(
+            F.sequence(group_start, F.least(group_start + size - 1, F.col("_chunks") - 1))
+        ).alias("_chunk"),
+    ).repartition(n, *keys, "_chunk")
+    start = F.col("_lo") + F.col("_chunk") * size
+    end = F.least(start + size - 1, F.col("_hi"))
+    return chunks.select(*key_cols, F.explode(F.sequence(start, end)).alias(count))
 
 
 def running_counts(

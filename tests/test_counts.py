@@ -90,3 +90,10 @@ def test_five_second_windows(spark):
         (int(r.window_start.timestamp()) - 1704067200, r.word, r["count"]) for r in counts.collect()
     )
     assert got == [(0, "a", 3), (0, "b", 2), (5, "a", 1), (15, "A", 1), (15, "a", 1)]
+
+
+def test_expand_ranges_two_levels(spark):
+    # 3 groups of 4 chunks of 4 counts, plus a remainder: every level is exercised.
+    df = spark.createDataFrame([("big", 1, 203), ("one", 7, 7)], "word string, first long, last long")
+    got = [tuple(r) for r in expand_ranges(df, chunk_size=4, partitions=3).collect()]
+    assert_same_multiset(got, [("big", i) for i in range(1, 204)] + [("one", 7)])
