@@ -5,7 +5,7 @@ and a sink, and returns the started ``StreamingQuery``.
 """
 
 from lexitally.streaming.running import counted_stream, running_counts_stream
-from lexitally.streaming.runner import AVAILABLE_NOW, run_until_done, start
+from lexitally.streaming.runner import AVAILABLE_NOW, run_until_done, start, state_partitions
 from lexitally.streaming.totals import latest_totals, read_changes, start_word_totals
 from lexitally.streaming.windows import (
     live_windowed_counts,
@@ -26,6 +26,7 @@ __all__ = [
     "running_counts_stream",
     "start",
     "start_word_totals",
+    "state_partitions",
     "windowed_counts_stream",
     "with_heartbeat",
     "with_processing_time",

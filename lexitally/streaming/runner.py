@@ -7,14 +7,35 @@ process everything available and stop (a replay, or a job run on a schedule).
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 AVAILABLE_NOW = {"availableNow": True}
 
 
+@contextmanager
+def state_partitions(spark: SparkSession, partitions: int | None) -> Iterator[None]:
+    """Start streaming queries inside this block with ``partitions`` state partitions.
+
+    A stateful query fixes its partition count at its first start and keeps it in the
+    checkpoint; restarts use the stored count. The session setting is restored when the
+    block ends, so other jobs of the session are unaffected.
+    """
+    if not partitions:
+        yield
+        return
+    key = "spark.sql.shuffle.partitions"
+    old = spark.conf.get(key)
+    spark.conf.set(key, str(int(partitions)))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, old)
+
+
 def start(
     df: DataFrame,
     checkpoint: str,
