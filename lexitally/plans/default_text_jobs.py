@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lexitally.functions.render import tuple_line
-from lexitally.operators.counts import running_counts, word_totals
+from lexitally.operators.counts import word_totals
 from lexitally.operators.tokenize import normalized_tokens
 from lexitally.plans.common import default_lines
+from lexitally.plans.file_jobs import running_word_count
 
 
 def default_text_word_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -16,6 +16,7 @@ def default_text_word_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def default_text_running_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Running counts of the built-in text's words, rendered as ``(word,n)``."""
-    counts = running_counts(normalized_tokens(default_lines(spark, tables_dir)))
-    return counts.withColumn("rendered", tuple_line())
+    """The file word count run with no input path: it falls back to the built-in text,
+    prints the rendered running counts ``(word,n)`` and returns ``word, count,
+    rendered``."""
+    return running_word_count(spark, None, None, default_text=default_lines(spark, tables_dir))
