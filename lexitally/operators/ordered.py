@@ -12,8 +12,10 @@ with every window group bounded in size:
    spread over many partitions. Within each (word, partition) a window sums the
    earlier blocks; per (word, partition) totals, at most one row per partition for a
    word, give the counts of earlier partitions.
-3. Each occurrence is numbered within its block (at most one block of rows per group)
-   and shifted by its block's offset.
+3. Each block's offset enters the occurrences as a leading row of its block; a running
+   sum over (word, block), ordered offset first and then by ``order``, numbers every
+   occurrence (at most one block of rows per group), and the offset rows are dropped.
+   This takes one exchange of the occurrences and no join.
 
 The range-partitioned block counts are checkpointed to the shared checkpoint folder:
 both uses must see the same partition of every block, and a range exchange planned
@@ -35,15 +37,22 @@ def ordered_running_counts(
     rows: DataFrame,
     key: str,
     order: Sequence[str],
-    blocks: Sequence[Column],
+    blocks: Sequence[Column | str],
     count: str = "count",
     partitions: int | None = None,
 ) -> DataFrame:
     """Add ``count``: the number of rows with the same ``key`` at or before each row in
-    ``order``. ``blocks`` are expressions constant over contiguous runs of ``order``
-    (a coarsening of it), ordered the same way."""
-    block_names = [f"_blk{i}" for i in range(len(blocks))]
-    blocked = rows.withColumns({n: b for n, b in zip(block_names, blocks)})
+    ``order``. ``blocks`` (column names or expressions) are constant over contiguous runs
+    of ``order`` (a coarsening of it) and ordered the same way."""
+    block_names = []
+    computed = {}
+    for i, b in enumerate(blocks):
+        if isinstance(b, str):
+            block_names.append(b)
+        else:
+            block_names.append(f"_blk{i}")
+            computed[f"_blk{i}"] = b
+    blocked = rows.withColumns(computed) if computed else rows
     per_block = blocked.groupBy(key, *block_names).agg(F.count(F.lit(1)).alias("_n"))
     spark = rows.sparkSession
     n = partitions or max(
@@ -71,12 +80,19 @@ def ordered_running_counts(
         key, "_part", F.coalesce(F.sum("_part_total").over(earlier), F.lit(0)).alias("_before_part")
     )
     offsets = within.join(part_offsets, [key, "_part"]).select(
-        key, *block_names, (F.col("_before_in_part") + F.col("_before_part")).alias("_offset")
+        key, *block_names, (F.col("_before_in_part") + F.col("_before_part")).alias("_step")
     )
-    in_block = Window.partitionBy(key, *block_names).orderBy(*order)
-    numbered = blocked.withColumn("_rn", F.row_number().over(in_block))
-    return (
-        numbered.join(offsets, [key, *block_names])
-        .withColumn(count, (F.col("_offset") + F.col("_rn")).cast("long"))
-        .drop("_offset", "_rn", *block_names)
+    occurrences = blocked.withColumns({"_step": F.lit(1).cast("long"), "_lead": F.lit(False)})
+    leads = offsets.select(
+        *[F.col(c) if c in offsets.columns else F.lit(None).cast(blocked.schema[c].dataType).alias(c)
+          for c in blocked.columns],
+        F.col("_step").cast("long"),
+        F.lit(True).alias("_lead"),
     )
+    in_block = (
+        Window.partitionBy(key, *block_names)
+        .orderBy(F.col("_lead").desc(), *order)
+        .rowsBetween(Window.unboundedPreceding, 0)
+    )
+    numbered = occurrences.unionByName(leads).withColumn(count, F.sum("_step").over(in_block).cast("long"))
+    return numbered.where(~F.col("_lead")).drop("_step", "_lead", *computed)

@@ -130,6 +130,6 @@ def ordered_running_word_counts(
     line_no, pos, word, count``, where count numbers a word's occurrences by (path,
     line_no, pos). This is the per-record running sum, attached to its record."""
     tokens = normalize(text_lines(spark, tables_dir, ("path", "line_no")), keep=("path", "line_no"), pos="pos")
-    blocks = [F.col("path"), F.floor(F.col("line_no") / F.lit(lines_per_block))]
+    blocks = ["path", F.floor(F.col("line_no") / F.lit(lines_per_block))]
     counted = ordered_running_counts(tokens, "word", ("path", "line_no", "pos"), blocks)
     return counted.select("path", "line_no", "pos", "word", "count")
