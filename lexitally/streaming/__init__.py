@@ -5,7 +5,13 @@ and a sink, and returns the started ``StreamingQuery``.
 """
 
 from lexitally.streaming.running import counted_stream, running_counts_stream
-from lexitally.streaming.runner import AVAILABLE_NOW, run_until_done, start, state_partitions
+from lexitally.streaming.runner import (
+    AVAILABLE_NOW,
+    rocksdb_state,
+    run_until_done,
+    start,
+    state_partitions,
+)
 from lexitally.streaming.totals import latest_totals, read_changes, start_word_totals
 from lexitally.streaming.windows import (
     live_windowed_counts,
@@ -22,6 +28,7 @@ __all__ = [
     "latest_totals",
     "live_windowed_counts",
     "read_changes",
+    "rocksdb_state",
     "run_until_done",
     "running_counts_stream",
     "start",

@@ -76,8 +76,8 @@ def generated_string_running_count(
     """Print (or, given ``path``, store) running counts of generated strings."""
     frame = generated_running_count_frame(ticks, seed)
     if path is None:
-        return start(frame.select("rendered"), checkpoint, sink="console", trigger=trigger)
-    return start(frame, checkpoint, sink="parquet", path=path, trigger=trigger)
+        return start(frame.select("rendered"), checkpoint, sink="console", trigger=trigger, rocksdb=True)
+    return start(frame, checkpoint, sink="parquet", path=path, trigger=trigger, rocksdb=True)
 
 
 def feed_running_count_frame(feed: DataFrame) -> DataFrame:
@@ -88,7 +88,9 @@ def feed_running_count_frame(feed: DataFrame) -> DataFrame:
 def feed_running_word_counts(
     feed: DataFrame, checkpoint: str, path: str, trigger: dict | None = None
 ) -> StreamingQuery:
-    return start(feed_running_count_frame(feed), checkpoint, sink="parquet", path=path, trigger=trigger)
+    return start(
+        feed_running_count_frame(feed), checkpoint, sink="parquet", path=path, trigger=trigger, rocksdb=True
+    )
 
 
 # Length routing with running counts on the main output.
@@ -114,8 +116,10 @@ def feed_routed_word_count(
     frame = routed_count_frame(feed)
     if path is None:
         printed = frame.select("route", console_line().alias("rendered"))
-        return start(printed, checkpoint, sink="console", trigger=trigger)
-    return start(frame, checkpoint, sink="parquet", path=path, trigger=trigger, partition_by=("route",))
+        return start(printed, checkpoint, sink="console", trigger=trigger, rocksdb=True)
+    return start(
+        frame, checkpoint, sink="parquet", path=path, trigger=trigger, partition_by=("route",), rocksdb=True
+    )
 
 
 # Windowed counts, each window emitted once when it closes.

@@ -47,13 +47,21 @@ def start(
     query_name: str | None = None,
     options: dict | None = None,
     for_each_batch: Callable[[DataFrame, int], None] | None = None,
+    rocksdb: bool = False,
 ) -> StreamingQuery:
     """Start ``df`` on a sink; the checkpoint keeps source positions and state.
 
     ``sink`` is a file format (``parquet``, ``text``, ...) written to ``path`` with
     exactly-once commits, ``console`` for printing, or ``foreachBatch`` with a function
-    that receives every micro-batch and its id.
+    that receives every micro-batch and its id. ``rocksdb`` starts the query on the
+    RocksDB state store, which the running-count state step needs.
     """
+    if rocksdb:
+        with rocksdb_state(df.sparkSession):
+            return start(
+                df, checkpoint, sink, path, output_mode, trigger, partition_by,
+                query_name, options, for_each_batch, rocksdb=False,
+            )
     writer = df.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
     if query_name:
         writer = writer.queryName(query_name)
@@ -79,3 +87,25 @@ def run_until_done(query: StreamingQuery, timeout_s: float | None = None) -> Non
     error = query.exception()
     if error is not None:
         raise error
+
+
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+@contextmanager
+def rocksdb_state(spark: SparkSession) -> Iterator[None]:
+    """Start streaming queries inside this block on the RocksDB state store.
+
+    The provider is recorded in the checkpoint at the first start; the session setting
+    is restored when the block ends.
+    """
+    key = "spark.sql.streaming.stateStore.providerClass"
+    old = spark.conf.get(key, None)
+    spark.conf.set(key, ROCKSDB_PROVIDER)
+    try:
+        yield
+    finally:
+        if old is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, old)

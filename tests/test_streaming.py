@@ -34,7 +34,7 @@ def test_running_counts_continue_after_restart(spark, tmp_path):
 
     def run():
         words = whitespace_tokens(feed_stream(spark, folder), line="value")
-        run_until_done(start(running_counts_stream(words), cp, path=out, trigger=AVAILABLE_NOW))
+        run_until_done(start(running_counts_stream(words), cp, path=out, trigger=AVAILABLE_NOW, rocksdb=True))
 
     land_lines(spark, folder, [(0, "a a b")])
     land_lines(spark, folder, [(1, "a c")])
@@ -51,7 +51,7 @@ def test_running_counts_hot_word_in_one_batch(spark, tmp_path):
     land_lines(spark, folder, [(i, "hot hot x") for i in range(300)])
     words = whitespace_tokens(feed_stream(spark, folder), line="value")
     counted = jobs.counted_stream(words, ("word",), None, chunk_size=7)
-    run_until_done(start(counted, cp, path=out, trigger=AVAILABLE_NOW))
+    run_until_done(start(counted, cp, path=out, trigger=AVAILABLE_NOW, rocksdb=True))
     got = [tuple(r) for r in spark.read.parquet(out).collect()]
     expected = [("hot", i) for i in range(1, 601)] + [("x", i) for i in range(1, 301)]
     assert_same_multiset(got, expected)
