@@ -5,7 +5,11 @@ With brokers given, messages go to Kafka through Spark's connector, which delive
 least once: a batch replayed after a failure is sent again. Every publisher therefore
 can stamp a stable record id into a header (``record_id_header``), and readers keep one
 message per id. Without brokers, messages go to a topic folder of Parquet files through
-the file sink, whose commit log makes delivery exactly once.
+the file sink, whose commit log makes delivery exactly once; each message is stamped
+with its publish time (``timestamp``, type 1 as for log-append time), so windowed jobs
+can read the folder as a topic. A folder written by a streaming publisher is listed
+through that publisher's commit log, so give each folder one kind of writer: one
+streaming publisher, or batch publishes only.
 """
 
 from __future__ import annotations
@@ -64,7 +68,7 @@ def publish_stream(
             query_name=query_name,
             options={"kafka.bootstrap.servers": brokers, "topic": topic},
         )
-    out = messages.withColumn("topic", F.lit(topic))
+    out = _stamped(messages, topic)
     return start(out, checkpoint, sink="parquet", path=path, trigger=trigger, query_name=query_name)
 
 
@@ -77,7 +81,17 @@ def publish_batch(
             "kafka.bootstrap.servers", brokers
         ).option("topic", topic).save()
     else:
-        messages.withColumn("topic", F.lit(topic)).write.mode("append").parquet(path)
+        _stamped(messages, topic).write.mode("append").parquet(path)
+
+
+def _stamped(messages: DataFrame, topic: str) -> DataFrame:
+    return messages.withColumns(
+        {
+            "topic": F.lit(topic),
+            "timestamp": F.current_timestamp(),
+            "timestampType": F.lit(1).cast("int"),
+        }
+    )
 
 
 def read_published(spark: SparkSession, path: str) -> DataFrame:
