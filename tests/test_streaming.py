@@ -214,3 +214,34 @@ def test_live_windows_close_while_feed_is_idle(spark, tmp_path):
     finally:
         query.stop()
     assert sorted((r.word, r["count"]) for r in rows) == [("a", 2), ("b", 1)]
+
+
+def test_generator_running_count_on_a_live_rate_source(spark, tmp_path):
+    import hashlib
+    import time as clock
+
+    from lexitally.sources import rate_stream
+
+    out, cp = str(tmp_path / "out"), str(tmp_path / "cp")
+    ticks = rate_stream(spark, rows_per_second=40, seed=42, partitions=2).select("timestamp", "value")
+    query = jobs.generated_string_running_count(ticks, cp, out, seed=42, trigger={"processingTime": "1 second"})
+    try:
+        deadline = clock.time() + 60
+        rows = []
+        while clock.time() < deadline and len(rows) < 40:
+            clock.sleep(2)
+            try:
+                rows = spark.read.parquet(out).collect()
+            except Exception:
+                rows = []
+    finally:
+        query.stop()
+    assert len(rows) >= 40
+    by_word = {}
+    for r in rows:
+        by_word.setdefault(r.word, []).append(r["count"])
+        assert r.rendered == f"{r.word} : {r['count']}"
+    for counts in by_word.values():
+        assert sorted(counts) == list(range(1, len(counts) + 1))
+    known = {hashlib.md5(f"42:{i}".encode()).hexdigest()[:10] for i in range(100000)}
+    assert set(by_word) <= known
