@@ -29,6 +29,7 @@ def print_lines(df: DataFrame, column: str) -> None:
     """Print ``column`` of every row to standard output, from the tasks that hold them.
 
     As with a parallel print, each task prints its own rows to its own output, so
-    printing never funnels the result through the driver.
+    printing never funnels the result through the driver. PySpark's worker processes
+    send standard output to the executor's error log, where the lines appear.
     """
     df.select(F.col(column).cast("string")).foreachPartition(_print_partition)
