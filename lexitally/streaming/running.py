@@ -208,7 +208,9 @@ def counted_stream(
         spans = partial.groupBy(_BUCKET).applyInPandasWithState(
             _advancer(keys, chunk_size), out_ddl, state_ddl, "append", GroupStateTimeout.NoTimeout
         )
-    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # The expansion is stateless, so its width follows the cluster's cores rather than
+    # the state partitions fixed in the checkpoint.
+    n = partitions or df.sparkSession.sparkContext.defaultParallelism
     numbered = spans.repartition(n).select(
         *keys, F.explode(F.sequence("_first", "_last")).alias("_c"), "_times"
     )
