@@ -245,3 +245,20 @@ def test_generator_running_count_on_a_live_rate_source(spark, tmp_path):
         assert sorted(counts) == list(range(1, len(counts) + 1))
     known = {hashlib.md5(f"42:{i}".encode()).hexdigest()[:10] for i in range(100000)}
     assert set(by_word) <= known
+
+
+def test_python_combine_path_continues_after_restart(spark, tmp_path):
+    folder, cp, out = str(tmp_path / "in"), str(tmp_path / "cp"), str(tmp_path / "out")
+
+    def run():
+        words = whitespace_tokens(feed_stream(spark, folder), line="value")
+        counted = jobs.counted_stream(words, ("word",), F.col("word") != "x", combine="python", chunk_size=2)
+        run_until_done(start(counted, cp, path=out, trigger=AVAILABLE_NOW))
+
+    land_lines(spark, folder, [(0, "a a b x")])
+    run()
+    land_lines(spark, folder, [(1, "a x b b")])
+    run()
+    got = [tuple(r) for r in spark.read.parquet(out).collect()]
+    expected = [("a", 1), ("a", 2), ("a", 3), ("b", 1), ("b", 2), ("b", 3), ("x", 1), ("x", 1)]
+    assert_same_multiset(got, expected)
