@@ -2,8 +2,9 @@
 
 Equal lines count once. A line is the set of its ten-character shingles; 30 minima of their
 hashes make ten band keys of three, which bring together lines that share three quarters of
-their shingles with a probability above 99%. Candidates are confirmed by the exact Jaccard
-similarity, and union-find joins them into groups, whose earliest line stays.
+their shingles with a probability above 99%. The low bits of the minima rule out chance
+candidates; the rest are confirmed by the exact Jaccard similarity, and union-find joins
+them into groups, whose earliest line stays.
 
 Everything runs in Spark's own expressions. Shingles are made and reduced inside one stage:
 the partial minima of a line never cross the network.
@@ -12,15 +13,18 @@ the partial minima of a line never cross the network.
 from __future__ import annotations
 
 import random
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lexitally.llm.components import across_components, connected_components
+from lexitally.llm.components import LOW_BITS, bucket_components, signature_estimate
 from lexitally.llm.staging import Staging, bound, lookup, with_smallest
 
 SHINGLE_CHARS = 10
 BANDS, ROWS = 10, 3
+#: The estimate from 30 minima has a standard deviation of 0.08; pairs this far below are ruled out.
+MARGIN = 0.3
 #: Shorter lines (headings, list items, single words) repeat by nature and always stay.
 LEAST_CHARS = 40
 #: Lines are cut into pieces first, as finding a character takes time in proportion to its place.
@@ -68,18 +72,24 @@ def line_groups(lines: DataFrame, staging: Staging, percent: int = 75) -> DataFr
     hashed = places.select("id", _shingle(F.col("piece"), F.col("place")).alias("hash"))
     minima = hashed.groupBy("id").agg(*[F.min(F.col("hash").bitwiseXOR(F.lit(m))).alias(f"m{i}") for i, m in enumerate(_MASKS)])
     keys = [F.xxhash64(F.lit(b), *[f"m{b * ROWS + r}" for r in range(ROWS)]) for b in range(BANDS)]
-    banded = staging.save(minima.select("id", F.array(*keys).alias("keys"))).select("id", F.explode("keys").alias("bucket"))
+    low = lambda i: F.shiftleft(F.col(f"m{i}").bitwiseAND(F.lit(15)), LOW_BITS * (i % 16))
+    packed = [reduce(Column.bitwiseOR, map(low, range(at, min(at + 16, len(_MASKS))))) for at in range(0, len(_MASKS), 16)]
+    signatures = staging.save(minima.select("id", F.array(*keys).alias("keys"), F.array(*packed).alias("sketch")))
+    banded = signatures.select("id", F.explode("keys").alias("bucket"))
     shared = staging.save(with_smallest(banded, ["bucket"], "id").where("members > 1").drop("members"))
-    texts = staging.save(lines.join(shared.select("id").distinct(), "id"))
-
-    pairs = staging.save(shared.where("id <> smallest").select(F.col("id").alias("a"), F.col("smallest").alias("b")).distinct())
-    links = staging.save(_confirmed(pairs, texts, percent))
-    component = connected_components(links, staging)
-    # The few pairs that are left go straight to the exact comparison.
-    across = across_components(shared, component, texts.select("id", F.lit(0).alias("sketch")), F.lit(True))
-    untested = staging.save(across.join(pairs, ["a", "b"], "left_anti").join(pairs.toDF("b", "a"), ["a", "b"], "left_anti"))
-    more = staging.save(_confirmed(untested, texts, percent))
-    return connected_components(links.union(more), staging).toDF("id", "group")
+    met = shared.select("id").distinct()
+    texts = staging.save(lines.join(met, "id"))
+    sketches = staging.save(signatures.select("id", "sketch").join(met, "id"))
+
+    likely = signature_estimate("sketch_a", "sketch_b", len(_MASKS)) >= percent / 100 - MARGIN
+    pairs = shared.where("id <> smallest").select(F.col("id").alias("a"), F.col("smallest").alias("b")).distinct()
+
+    def confirmed(pairs: DataFrame) -> DataFrame:
+        sketched = lookup(pairs, sketches.toDF("b", "sketch_b"), "b", "a").join(sketches.toDF("a", "sketch_a"), "a")
+        return staging.save(_confirmed(staging.save(sketched.where(likely).select("a", "b")), texts, percent))
+
+    component = bucket_components(shared, confirmed(staging.save(pairs)), sketches, likely, confirmed, staging)
+    return component.toDF("id", "group")
 
 
 def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = 75) -> DataFrame:

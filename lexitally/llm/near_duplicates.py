@@ -9,7 +9,7 @@ the confirmed links into components.
 
 Work per bucket stays linear: documents with equal sets count once; each document is first
 compared with one bucket-mate, the smallest of the bucket it shares most bands with. Only
-where a bucket still holds several components are the rest compared across components.
+documents of one bucket that are still apart after that are compared pair by pair.
 """
 
 from __future__ import annotations
@@ -18,19 +18,17 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lexitally.llm.components import across_components, connected_components
+from lexitally.llm.components import LOW_BITS, bucket_components, signature_estimate
 from lexitally.llm.staging import Staging, lookup, with_smallest
 from lexitally.llm.words import hash_words, mixed, slices
 
 SHINGLE_WORDS = 5
 BANDS, ROWS = 32, 4
-#: Bits kept of each minimum; 16 of them fill a long.
-LOW_BITS = 4
 #: The estimate has a standard deviation of about 0.04; pairs this far below are ruled out.
-MARGIN = 0.2
+MARGIN = 0.15
 
 _MINIMA = BANDS * ROWS
 _draw = np.random.default_rng(71)
@@ -106,16 +104,6 @@ def _lists(matrix: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(matrix.ravel().view(np.int64)))
 
 
-def estimate(a: str, b: str) -> Column:
-    """Similarity of two packed signatures: equal minima, less those equal by chance."""
-    differ = f"zip_with({a}, {b}, (x, y) -> x ^ y)"
-    pairs = f"transform({differ}, x -> x | shiftrightunsigned(x, 1))"
-    marks = f"transform({pairs}, x -> bit_count((x | shiftrightunsigned(x, 2)) & 1229782938247303441L))"
-    equal = F.expr(f"1 - aggregate({marks}, 0, (s, x) -> s + x) / {_MINIMA}.0D")
-    chance = 1 / 2**LOW_BITS
-    return (equal - chance) / (1 - chance)
-
-
 def _confirm(percent: int):
     def confirmed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text_a"):
@@ -133,7 +121,7 @@ def _confirmed(pairs: DataFrame, sketches: DataFrame, texts: DataFrame, percent:
     """The pairs ``(a, b)`` whose full shingle sets are similar enough."""
     low = sketches.select("id", "low")
     pairs = lookup(pairs, low.toDF("b", "low_b"), "b", "a").join(low.toDF("a", "low_a"), "a")
-    likely = staging.save(pairs.where(estimate("low_a", "low_b") >= percent / 100 - MARGIN).select("a", "b"))
+    likely = staging.save(pairs.where(signature_estimate("low_a", "low_b", _MINIMA) >= percent / 100 - MARGIN).select("a", "b"))
     with_texts = lookup(likely, texts.toDF("b", "text_b"), "b", "a").join(texts.toDF("a", "text_a"), "a")
     return staging.save(with_texts.select("a", "b", "text_a", "text_b").mapInArrow(_confirm(percent), "a long, b long"))
 
@@ -171,12 +159,10 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
         .select(F.col("id").alias("a"), (-F.col("best.against")).alias("b"))
     )
     links = _confirmed(staging.save(nearest), firsts, texts, percent, staging)
-    component = connected_components(links, staging)
-
-    likely = estimate("sketch_a", "sketch_b") >= percent / 100 - MARGIN
-    across = across_components(shared, component, firsts.select("id", F.col("low").alias("sketch")), likely)
-    more = _confirmed(staging.save(across), firsts, texts, percent, staging)
-    component = connected_components(links.union(more), staging)
+    likely = signature_estimate("sketch_a", "sketch_b", _MINIMA) >= percent / 100 - MARGIN
+    compared = firsts.select("id", F.col("low").alias("sketch"))
+    confirmed = lambda pairs: _confirmed(pairs, firsts, texts, percent, staging)
+    component = bucket_components(shared, links, compared, likely, confirmed, staging)
 
     placed = lookup(classes, component.toDF("smallest", "component"), "smallest", "id", "left")
     placed = placed.select("id", "set_a", "set_b", F.coalesce("component", "smallest").alias("component_id"))
