@@ -15,6 +15,8 @@ Both stay inside whole-stage code generation; no Python runs per row.
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -27,6 +29,10 @@ _SEPARATOR_CLASS = "[ \\t\\n\\x0B\\f\\r]"
 # A normalized word: a maximal run of ASCII lower-case letters, digits and underscore.
 WORD_PATTERN = "[a-z0-9_]+"
 
+# The characters with a single ASCII letter as lower-case form: A to Z and the Kelvin sign.
+_UPPER = string.ascii_uppercase + "\u212a"
+_LOWER = string.ascii_lowercase + "k"
+
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -54,11 +60,12 @@ def whitespace_split(line: Column | str) -> Column:
 def normalized_words(line: Column | str) -> Column:
     """Lower-case a line, then return its runs of ASCII ``a-z``, ``0-9`` and ``_``.
 
-    ``lower`` applies full Unicode case mapping independent of the JVM locale, so 'İ'
-    becomes 'i' plus a combining dot, which separates; accented and non-Latin letters
-    separate as well, so 'Café' gives 'caf'.
+    Only characters whose lower-case form holds an ASCII letter are mapped, so the result
+    doesn't depend on the JVM's locale. 'İ' becomes 'i' plus a combining dot, which
+    separates; accented and non-Latin letters separate as well, so 'Café' gives 'caf'.
     """
-    return F.regexp_extract_all(F.lower(_col(line)), F.lit(WORD_PATTERN), 0)
+    dotted = F.replace(_col(line), F.lit("\u0130"), F.lit("i\u0307"))
+    return F.regexp_extract_all(F.translate(dotted, _UPPER, _LOWER), F.lit(WORD_PATTERN), 0)
 
 
 def utf16_units(word: Column | str) -> Column:

@@ -22,7 +22,7 @@ def header_record_id(headers: Column | str = "headers", key: str = "gen_id") ->
     headers = F.col(headers) if isinstance(headers, str) else headers
     raw = F.get(F.filter(headers, lambda h: h["key"] == F.lit(key)), 0)["value"]
     text = raw.cast("string")
-    return F.when(text.rlike("^[0-9]+$"), text.try_cast("long"))
+    return F.when(text.rlike(r"\A[0-9]+\z"), text.try_cast("long"))
 
 
 def first_copy_per_id(

@@ -25,6 +25,9 @@ from lexitally.streaming.runner import start
 from lexitally.streaming.totals import start_changes, start_word_totals
 from lexitally.streaming.windows import live_windowed_counts, windowed_counts_stream
 
+#: How far a record's time may lie behind the newest one and still count in its window.
+FEED_DELAY, TOPIC_DELAY = "1 minute", "45 minutes"
+
 
 # Totals: the latest count per word, emitted as changes after each micro-batch.
 
@@ -126,7 +129,7 @@ def feed_routed_word_count(
 
 
 def window_count_frame(
-    records: DataFrame, time: str, size: str, text: str = "value", delay: str = "0 seconds"
+    records: DataFrame, time: str, size: str, text: str = "value", delay: str = FEED_DELAY
 ) -> DataFrame:
     """``window_start, window_end, word, count, rendered`` per closed window."""
     counts = windowed_counts_stream(records, time, size, text=text, delay=delay)
@@ -139,7 +142,7 @@ def feed_window_word_count(
     time: str = "recv_ts",
     size: str = "5 seconds",
     path: str | None = None,
-    delay: str = "0 seconds",
+    delay: str = FEED_DELAY,
     trigger: dict | None = None,
 ) -> StreamingQuery:
     """Per-window whitespace word counts of a feed, printed or stored."""
@@ -178,7 +181,7 @@ def topic_window_word_count(
     size: str = "5 seconds",
     time: str = "timestamp",
     path: str | None = None,
-    delay: str = "0 seconds",
+    delay: str = TOPIC_DELAY,
     trigger: dict | None = None,
 ) -> StreamingQuery:
     """Per-window whitespace word counts of one topic's messages, printed or stored."""
@@ -190,7 +193,7 @@ def topic_window_word_count(
 
 def window_relay_frame(
     records: DataFrame, topic: str, size: str = "1 second", time: str = "timestamp",
-    delay: str = "0 seconds",
+    delay: str = TOPIC_DELAY,
 ) -> DataFrame:
     """Per-window counts of a source topic as messages ``word: n`` with no key."""
     counts = windowed_counts_stream(topic_text_frame(records, topic), time, size, "text", delay=delay)
@@ -207,7 +210,7 @@ def topic_window_relay(
     size: str = "1 second",
     brokers: str | None = None,
     path: str | None = None,
-    delay: str = "0 seconds",
+    delay: str = TOPIC_DELAY,
     trigger: dict | None = None,
 ) -> StreamingQuery:
     """Publish per-window word counts of a source topic to a sink topic."""

@@ -11,6 +11,7 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 AVAILABLE_NOW = {"availableNow": True}
@@ -36,6 +37,12 @@ def state_partitions(spark: SparkSession, partitions: int | None) -> Iterator[No
         spark.conf.set(key, old)
 
 
+def _print_batch(batch: DataFrame, batch_id: int) -> None:
+    from lexitally.sinks.text import print_lines  # the sinks package imports this module
+
+    print_lines(batch.select(F.concat_ws("\t", *batch.columns).alias("line")), "line")
+
+
 def start(
     df: DataFrame,
     checkpoint: str,
@@ -52,7 +59,7 @@ def start(
     """Start ``df`` on a sink; the checkpoint keeps source positions and state.
 
     ``sink`` is a file format (``parquet``, ``text``, ...) written to ``path`` with
-    exactly-once commits, ``console`` for printing, or ``foreachBatch`` with a function
+    exactly-once commits, ``console`` for printing every row from the tasks, or ``foreachBatch`` with a function
     that receives every micro-batch and its id. ``rocksdb`` starts the query on the
     RocksDB state store, which the running-count state step needs.
     """
@@ -72,14 +79,17 @@ def start(
     if sink == "foreachBatch":
         return writer.foreachBatch(for_each_batch).start()
     if sink == "console":
-        return writer.format("console").option("truncate", "false").start()
+        return writer.foreachBatch(_print_batch).start()
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     return writer.format(sink).start(path)
 
 
 def run_until_done(query: StreamingQuery, timeout_s: float | None = None) -> None:
-    """Wait for a query started with ``availableNow`` to finish; raise if it failed."""
+    """Wait for a query started with ``availableNow`` to finish.
+
+    Raises if the query failed, or if it left out records that came after their watermark.
+    """
     finished = query.awaitTermination(timeout_s) if timeout_s else query.awaitTermination()
     if finished is False:
         query.stop()
@@ -87,6 +97,9 @@ def run_until_done(query: StreamingQuery, timeout_s: float | None = None) -> Non
     error = query.exception()
     if error is not None:
         raise error
+    late = sum(op["numRowsDroppedByWatermark"] for p in query.recentProgress for op in p["stateOperators"])
+    if late:
+        raise RuntimeError(f"{late} rows came later than the watermark delay allows and were left out")
 
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -7,14 +7,10 @@ number of buckets, and each bucket's state holds the totals of all its words as
 arrays. Per micro-batch the stateful step runs once per touched bucket and merges the
 batch's counts into the bucket's totals with vectorized pandas operations.
 
-Before the state step each micro-batch is counted per word, so a hot word arrives as one
-row, not one per occurrence. By default (``combine="jvm"``) a streaming aggregate keyed
-by the batch's processing time does this in the JVM with map-side partial aggregation;
-its groups are released when the watermark passes the batch, in the no-data batch that
-follows, and the state step runs on the RocksDB state store. The alternative
-(``combine="python"``) counts within each Arrow batch in Python and works on any state
-store. The state step emits ranges ``first..last`` of new counts, cut into chunks, and
-the chunks are expanded to rows in the JVM after a round-robin exchange.
+Before the state step each Arrow batch is counted per word, so a hot word arrives as a few
+rows, not one per occurrence. No watermark is involved: a restart on a host whose clock is
+behind counts every row. The state step emits ranges ``first..last`` of new counts, cut
+into chunks, and the chunks are expanded to rows in the JVM after a round-robin exchange.
 
 Rows that should not be counted (side outputs of a routing) take the same single pass:
 they keep count 1 per occurrence and never enter the state.
@@ -116,52 +112,6 @@ def _advancer(keys: Sequence[str], chunk_size: int):
     return advance
 
 
-class _BucketTotals:
-    """State step for ``transformWithStateInPandas``: the totals of one bucket's words,
-    kept as arrays in a single value state, merged with each batch's counts."""
-
-    def __init__(self, keys: Sequence[str], chunk_size: int):
-        self.keys = list(keys)
-        self.advance = _advancer(keys, chunk_size)
-
-    def processor(self):
-        from pyspark.sql.streaming.stateful_processor import StatefulProcessor
-        from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
-
-        keys, advance = self.keys, self.advance
-        schema = StructType(
-            [StructField(k, ArrayType(StringType())) for k in keys]
-            + [StructField("totals", ArrayType(LongType()))]
-        )
-
-        class _Adapter:
-            def __init__(self, value_state):
-                self.value_state = value_state
-
-            @property
-            def exists(self):
-                return self.value_state.exists()
-
-            @property
-            def get(self):
-                return tuple(self.value_state.get())
-
-            def update(self, value):
-                self.value_state.update(value)
-
-        class BucketTotals(StatefulProcessor):
-            def init(self, handle):
-                self.state = _Adapter(handle.getValueState("totals", schema))
-
-            def handleInputRows(self, key, rows, timerValues):
-                yield from advance(key, rows, self.state)
-
-            def close(self):
-                pass
-
-        return BucketTotals()
-
-
 def counted_stream(
     df: DataFrame,
     keys: Sequence[str] = ("word",),
@@ -170,19 +120,11 @@ def counted_stream(
     chunk_size: int = DEFAULT_CHUNK,
     buckets: int = DEFAULT_BUCKETS,
     partitions: int | None = None,
-    combine: str = "jvm",
 ) -> DataFrame:
     """One row per input row: ``keys`` (strings) and ``count``.
 
     Where ``running`` is true (default: every row) the count is the running number of
     occurrences of the key so far; elsewhere it is 1.
-
-    ``combine="jvm"`` counts each micro-batch's rows per key with a streaming aggregate
-    keyed by the batch's processing time; the state step then receives one row per
-    distinct key per batch, one trigger later, when the watermark passes that batch.
-    It needs the RocksDB state store (see ``rocksdb_state``). ``combine="python"``
-    counts within each Arrow batch in Python before the state step, with no delay and
-    any state store.
     """
     keys = list(keys)
     flag = F.lit(True) if running is None else running
@@ -190,24 +132,11 @@ def counted_stream(
     flagged = df.select(bucket.alias(_BUCKET), *[F.col(k).cast("string") for k in keys], flag.alias(_FLAG))
     key_ddl = ", ".join(f"`{k}` string" for k in keys)
     out_ddl = f"{_BUCKET} int, {key_ddl}, _first bigint, _last bigint, _times bigint"
-    if combine == "jvm":
-        stamped = flagged.withColumn("_batch_time", F.current_timestamp()).withWatermark(
-            "_batch_time", "0 seconds"
-        )
-        partial = stamped.groupBy(_BUCKET, *keys, _FLAG, "_batch_time").agg(
-            F.count(F.lit(1)).alias("_n")
-        ).select(_BUCKET, *keys, _FLAG, "_n")
-        spans = partial.groupBy(_BUCKET).transformWithStateInPandas(
-            _BucketTotals(keys, chunk_size).processor(), out_ddl, "Append", "None"
-        )
-    else:
-        partial = flagged.mapInPandas(
-            _partial_counter(keys), f"{_BUCKET} int, {key_ddl}, {_FLAG} boolean, _n bigint"
-        )
-        state_ddl = ", ".join(f"`{k}` array<string>" for k in keys) + ", totals array<bigint>"
-        spans = partial.groupBy(_BUCKET).applyInPandasWithState(
-            _advancer(keys, chunk_size), out_ddl, state_ddl, "append", GroupStateTimeout.NoTimeout
-        )
+    partial = flagged.mapInPandas(_partial_counter(keys), f"{_BUCKET} int, {key_ddl}, {_FLAG} boolean, _n bigint")
+    state_ddl = ", ".join(f"`{k}` array<string>" for k in keys) + ", totals array<bigint>"
+    spans = partial.groupBy(_BUCKET).applyInPandasWithState(
+        _advancer(keys, chunk_size), out_ddl, state_ddl, "append", GroupStateTimeout.NoTimeout
+    )
     # The expansion is stateless, so its width follows the cluster's cores rather than
     # the state partitions fixed in the checkpoint.
     n = partitions or df.sparkSession.sparkContext.defaultParallelism

@@ -19,6 +19,7 @@ from lexitally.functions import (
     utf16_units,
     whitespace_split,
 )
+from lexitally.operators.dedup import header_record_id
 
 # Line -> (whitespace words, normalized words).
 TOKENIZER_CASES = [
@@ -118,3 +119,25 @@ def test_generated_string(spark):
     assert got == [hashlib.md5(f"42:{i}".encode()).hexdigest()[:10] for i in range(50)]
     other = [r.s for r in ids.select(generated_string("id", 7).alias("s")).orderBy("id").collect()]
     assert other != got
+
+
+def test_record_id_must_be_all_digits(spark):
+    values = ["12", "12\n", "", "1a"]
+    df = spark.createDataFrame([(v,) for v in values], "v string").selectExpr(
+        "v", "array(named_struct('key', 'gen_id', 'value', cast(v AS binary))) AS headers"
+    )
+    assert {r.v: r.id for r in df.select("v", header_record_id().alias("id")).collect()} == {
+        "12": 12, "12\n": None, "": None, "1a": None
+    }
+
+
+def test_normalized_words_are_the_same_in_every_locale(spark):
+    """Turkish lower-cases I to a letter outside ASCII; words must not follow it."""
+    locale = spark._jvm.java.util.Locale
+    before = locale.getDefault()
+    df = spark.createDataFrame([("LIGHT café İX KG",)], "v string")
+    try:
+        locale.setDefault(locale.forLanguageTag("tr-TR"))
+        assert df.select(normalized_words("v")).first()[0] == ["light", "caf", "i", "x", "kg"]
+    finally:
+        locale.setDefault(before)

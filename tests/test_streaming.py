@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+import subprocess
+import sys
 
 from pyspark.sql import functions as F
 
@@ -185,12 +187,21 @@ def test_first_copies_stream_equals_batch(spark, tmp_path):
     assert sorted((r.gen_id, bytes(r.value), r.copies) for r in got.collect()) == [(7, b"a", 2), (8, b"b", 1), (10, b"c", 1)]
 
 
-def test_console_sink_runs(spark, tmp_path):
-    folder, cp = str(tmp_path / "in"), str(tmp_path / "cp")
-    land_lines(spark, folder, [(0, "a b"), (86400.0, None)])
-    query = jobs.feed_window_word_count(feed_stream(spark, folder), cp, path=None, trigger=AVAILABLE_NOW)
-    run_until_done(query)
-    assert query.lastProgress["sink"]["description"].startswith("org.apache.spark.sql.execution.streaming")
+def test_console_prints_every_row(tmp_path):
+    """30 words of one window, more than Spark's own console sink would show."""
+    words = " ".join(f"word{i:02d}" for i in range(30))
+    script = f"""
+from pyspark.sql import SparkSession
+from lexitally.streaming.runner import AVAILABLE_NOW, run_until_done, start
+spark = SparkSession.builder.master("local[2]").config("spark.ui.enabled", "false").getOrCreate()
+spark.createDataFrame([("{words}",)], "value string").write.parquet(r"{tmp_path}/in")
+stream = spark.readStream.schema("value string").parquet(r"{tmp_path}/in").selectExpr("explode(split(value, ' '))")
+run_until_done(start(stream, r"{tmp_path}/checkpoint", sink="console", trigger=AVAILABLE_NOW))
+"""
+    done = subprocess.run([sys.executable, "-c", script], capture_output=True, text=True, timeout=120)
+    assert done.returncode == 0, done.stderr[-2000:]
+    printed = (done.stdout + done.stderr).splitlines()
+    assert [w for w in words.split() if w not in printed] == []
 
 
 def test_live_windows_close_while_feed_is_idle(spark, tmp_path):
@@ -252,7 +263,7 @@ def test_python_combine_path_continues_after_restart(spark, tmp_path):
 
     def run():
         words = whitespace_tokens(feed_stream(spark, folder), line="value")
-        counted = jobs.counted_stream(words, ("word",), F.col("word") != "x", combine="python", chunk_size=2)
+        counted = jobs.counted_stream(words, ("word",), F.col("word") != "x", chunk_size=2)
         run_until_done(start(counted, cp, path=out, trigger=AVAILABLE_NOW))
 
     land_lines(spark, folder, [(0, "a a b x")])
