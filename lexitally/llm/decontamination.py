@@ -6,8 +6,9 @@ positions make hash keys, and repeated samples bring a run within the allowed ed
 with its item at the target recall. Each candidate is confirmed by its exact edit distance,
 counted in words.
 
-Runs are embedded only if they hold enough word pairs of the benchmark: ``k`` edits change at
-most ``2k`` pairs, so this test never loses a match.
+Runs are embedded only if they hold enough word triples of the items of their length: ``k`` edits
+change at most ``3k`` triples, so this test never loses a match. Keys that no item has are left
+out before the shuffle.
 """
 
 from __future__ import annotations
@@ -29,18 +30,28 @@ EDIT_SHARE = 0.2
 LEAST_WORDS = 8
 #: Random walks, key samples per walk and positions per sample.
 WALKS, SAMPLES, POSITIONS = 8, 5, 2
-#: Size of the map of word pairs, which doesn't grow with the benchmark.
-PAIR_BITS = 22
+#: Size of the maps of the benchmark's triples and keys, which don't grow with it.
+MAP_BITS = 20
 
-_PAIR_FACTOR = np.uint64(0xA24BAED4963EE407)
+_FACTOR = np.uint64(0xA24BAED4963EE407)
 
 
 def allowed_edits(n_words: int) -> int:
     return int(EDIT_SHARE * n_words)
 
 
-def _pair_slots(words: np.ndarray) -> np.ndarray:
-    return (mixed(words[:-1] * _PAIR_FACTOR + words[1:]) >> np.uint64(64 - PAIR_BITS)).astype(np.int64)
+def _slots(hashes: np.ndarray) -> np.ndarray:
+    """Places of hashes in a map."""
+    return (mixed(hashes) >> np.uint64(64 - MAP_BITS)).astype(np.int64)
+
+
+def _triple_slots(words: np.ndarray) -> np.ndarray:
+    return _slots((words[:-2] * _FACTOR + words[1:-1]) * _FACTOR + words[2:])
+
+
+def _length_bit(n: int) -> int:
+    """The bit that stands for items of ``n`` words; lengths 63 apart share one."""
+    return 1 << (n % 63)
 
 
 def embedding_keys(runs: np.ndarray) -> np.ndarray:
@@ -66,7 +77,7 @@ def embedding_keys(runs: np.ndarray) -> np.ndarray:
         for sample in range(SAMPLES):
             key = np.full(count, (walk * SAMPLES + sample) * 100_003 + n, np.uint64)
             for position in rng.choice(steps, POSITIONS, replace=False):
-                key = mixed(key * _PAIR_FACTOR + noted[position])
+                key = mixed(key * _FACTOR + noted[position])
             keys[:, walk * SAMPLES + sample] = key
     return keys
 
@@ -95,42 +106,57 @@ def _items(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for i, item in enumerate(batch.column("item_id")):
             run = words.hashes[words.rows[i] : words.rows[i + 1]]
             if len(run) >= LEAST_WORDS:
-                slots = np.unique(_pair_slots(run))
+                keys = embedding_keys(run[None, :])
                 yield pa.record_batch(
                     {
                         "item_id": pa.array([item.as_py()], pa.int64()),
                         "item": _rows(run[None, :]),
-                        "keys": _rows(embedding_keys(run[None, :])),
-                        "slots": pa.array([slots]),
+                        "keys": _rows(keys),
+                        "triples": pa.array([_triple_slots(run)]),
+                        "length_bit": pa.array([_length_bit(len(run))]),
+                        "key_slots": pa.array([_slots(keys[0])]),
                     }
                 )
 
 
-def _candidate_runs(pairs: np.ndarray, lengths: list[int]):
+def _dense_starts(known: np.ndarray, n: int) -> np.ndarray:
+    """Starts of the runs of ``n`` words with enough triples among the ``known`` places."""
+    # At least two from eight words on, as a fifth of the words may be edited.
+    need = n - 2 - 3 * allowed_edits(n)
+    low, high = np.maximum(known[need - 1 :] - (n - 3), 0), known[: max(len(known) - need + 1, 0)]
+    low, high = low[low <= high], high[low <= high]
+    low[1:] = np.maximum(low[1:], high[:-1] + 1)
+    sizes = high - low + 1
+    return np.repeat(low - (np.cumsum(sizes) - sizes), sizes) + np.arange(sizes.sum())
+
+
+def _candidate_runs(triples: np.ndarray, item_keys: np.ndarray, lengths: list[int]):
+    """``triples`` has the lengths of the items that hold each triple, as bits."""
+
     def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             words = hash_words(batch.column("text"), fold_case=True)
-            if len(words.hashes) < 2:
+            if len(words.hashes) < LEAST_WORDS:
                 continue
-            known = np.append(0, np.cumsum(pairs[_pair_slots(words.hashes)]))
-            row_end = np.repeat(words.rows[1:], np.diff(words.rows))
+            held = triples[_triple_slots(words.hashes)]
+            places = np.flatnonzero(held)
+            held = held[places]
             for n in lengths:
-                last = len(words.hashes) - n + 1
-                if last <= 0:
-                    break
-                enough = known[n - 1 : n - 1 + last] - known[:last] >= n - 1 - 2 * allowed_edits(n)
-                found = np.flatnonzero(enough)
-                found = found[found + n <= row_end[found]]
+                found = _dense_starts(places[held & _length_bit(n) != 0], n)
+                row_end = words.rows[np.searchsorted(words.rows, found, "right")]
+                found = found[found + n <= row_end]
                 for at in range(0, len(found), 4096):
                     starts = found[at : at + 4096]
                     runs = words.hashes[starts[:, None] + np.arange(n)]
-                    row = np.searchsorted(words.rows, starts, "right") - 1
+                    keys = embedding_keys(runs)
+                    run, key = np.nonzero(item_keys[_slots(keys)])
+                    row = np.searchsorted(words.rows, starts[run], "right") - 1
                     yield pa.record_batch(
                         {
                             "id": batch.column("id").take(pa.array(row)),
-                            "start": pa.array(starts - words.rows[row]),
-                            "run": _rows(runs),
-                            "keys": _rows(embedding_keys(runs)),
+                            "start": pa.array(starts[run] - words.rows[row]),
+                            "run": _rows(runs[run]),
+                            "key": pa.array(keys[run, key].view(np.int64)),
                         }
                     )
 
@@ -142,13 +168,21 @@ def _confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lengths = pc.list_value_length(batch.column("item")).to_numpy()
         for n in np.unique(lengths):
             same = batch.filter(pa.array(lengths == n))
-            for at in range(0, same.num_rows, 4096):
-                some = same.slice(at, 4096)
-                run, item = (some.column(c).flatten().to_numpy().reshape(-1, n) for c in ("run", "item"))
-                distance = edit_distances(run, item)
-                out = {c: some.column(c) for c in ("id", "item_id", "start")}
-                out |= {"n_words": pa.array(np.full(len(run), n, np.int64)), "edits": pa.array(distance.astype(np.int64))}
-                yield pa.record_batch(out).filter(pa.array(distance <= allowed_edits(int(n))))
+            run, item = (same.column(c).flatten().to_numpy().reshape(-1, n).view(np.uint64) for c in ("run", "item"))
+            # Several keys bring the same two together, and copies share their runs: each two are compared once.
+            both, place = np.unique(np.hstack([run, item]), axis=0, return_inverse=True)
+            distance = np.concatenate([edit_distances(part[:, :n], part[:, n:]) for part in np.split(both, range(4096, len(both), 4096))])[place]
+            out = {c: same.column(c) for c in ("id", "item_id", "start")}
+            out |= {"n_words": pa.array(np.full(len(run), n, np.int64)), "edits": pa.array(distance.astype(np.int64))}
+            yield pa.record_batch(out).filter(pa.array(distance <= allowed_edits(int(n))))
+
+
+def _map(slots: DataFrame) -> np.ndarray:
+    """The bits of each slot of ``(slot, bits)``; at most one row per slot is collected."""
+    held = np.zeros(1 << MAP_BITS, np.int64)
+    for slot, bits in slots.groupBy("slot").agg(F.bit_or("bits")).collect():
+        held[slot] = bits
+    return held
 
 
 def benchmark_matches(
@@ -165,19 +199,16 @@ def benchmark_matches(
     """
     staging = Staging(docs.sparkSession, "benchmark-matches")
     source = benchmark.select(F.col(item_col).cast("long").alias("item_id"), F.col(item_text_col).cast("string").alias("text"))
-    items = staging.save(
-        source.distinct().mapInArrow(_items, "item_id long, item array<long>, keys array<long>, slots array<long>")
-    )
+    schema = "item_id long, item array<long>, keys array<long>, triples array<long>, length_bit long, key_slots array<long>"
+    items = staging.save(source.distinct().mapInArrow(_items, schema))
     lengths = sorted(r[0] for r in items.select(F.size("item")).distinct().collect())
-    pairs = np.zeros(1 << PAIR_BITS, np.int8)
-    pairs[[r[0] for r in items.select(F.explode("slots")).distinct().collect()]] = 1
+    triples = _map(items.select(F.explode("triples").alias("slot"), F.col("length_bit").alias("bits")))
+    item_slots = _map(items.select(F.explode("key_slots").alias("slot"), F.lit(1).alias("bits"))) > 0
 
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
-    runs = texts.mapInArrow(_candidate_runs(pairs, lengths), "id long, start long, run array<long>, keys array<long>")
-    keyed = runs.select("id", "start", "run", F.explode("keys").alias("key"))
+    runs = texts.mapInArrow(_candidate_runs(triples, item_slots, lengths), "id long, start long, run array<long>, key long")
     item_keys = items.select("item_id", "item", F.explode("keys").alias("key"))
-    met = keyed.join(item_keys, "key").dropDuplicates(["id", "start", "item_id", "item"])
-    found = met.select("id", "item_id", "start", "run", "item").mapInArrow(
+    found = runs.join(item_keys, "key").select("id", "item_id", "start", "run", "item").mapInArrow(
         _confirm, "id long, item_id long, start long, n_words long, edits long"
     )
     best = found.groupBy("id", "item_id").agg(F.min(F.struct("edits", "start", "n_words")).alias("best"))
