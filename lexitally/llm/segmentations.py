@@ -29,7 +29,6 @@ from lexitally.llm.words import mixed, powers, slices, text_bytes
 SAMPLES = 2
 _BASE = 0x9E3779B97F4A7C13
 _INVERSE = pow(_BASE, -1, 1 << 64)
-_SLOTS = 20
 
 
 class Pieces:
@@ -54,27 +53,28 @@ class Pieces:
         self.weights = -np.log(rank + 3) - np.log(np.log(count))
         self.byte_weight = float(-2 * np.log(count))
         self.lengths = sorted({len(self.texts[i]) for i in plain})
-        self.keys, self.ids = np.zeros(1 << _SLOTS, np.uint64), np.full(1 << _SLOTS, -1, np.int32)
+        # A quarter full: small enough for the processor's cache, and few pieces meet.
+        slot_bits = (4 * count).bit_length()
+        self.shift, self.mask = np.uint64(64 - slot_bits), (1 << slot_bits) - 1
+        self.keys, self.ids = np.zeros(1 << slot_bits, np.uint64), np.full(1 << slot_bits, -1, np.int32)
         for i in plain:
             data = np.frombuffer(self.texts[i], np.uint8)
             key = mixed(((data + np.uint64(1)) * powers(_BASE, len(data))[: len(data)]).sum(keepdims=True))[0]
-            slot = int(key >> np.uint64(64 - _SLOTS))
+            slot = int(key >> self.shift)
             while self.ids[slot] >= 0:
-                slot = (slot + 1) % (1 << _SLOTS)
+                slot = (slot + 1) & self.mask
             self.keys[slot], self.ids[slot] = key, i
 
     def find(self, keys: np.ndarray) -> np.ndarray:
         """The piece of each hash, or -1."""
-        slot = (keys >> np.uint64(64 - _SLOTS)).astype(np.int64)
-        found = np.full(len(keys), -1, np.int32)
-        left = np.arange(len(keys))
-        while len(left):
-            piece = self.ids[slot]
-            same = self.keys[slot] == keys[left]
-            found[left[same]] = piece[same]
-            on = ~same & (piece >= 0)
-            left, slot = left[on], (slot[on] + 1) % (1 << _SLOTS)
-        return found
+        slot = (keys >> self.shift).astype(np.int64)
+        piece = self.ids[slot]
+        on = np.flatnonzero((self.keys[slot] != keys) & (piece >= 0))
+        while len(on):
+            after = slot[on] = (slot[on] + 1) & self.mask
+            piece[on] = self.ids[after]
+            on = on[(self.keys[after] != keys[on]) & (piece[on] >= 0)]
+        return piece
 
 
 @lru_cache(maxsize=2)
@@ -100,10 +100,11 @@ class Lattice:
         end = np.repeat(self.first + size, size)
         hashes = np.append(np.uint64(0), np.cumsum((data + np.uint64(1)) * powers(_BASE, len(data))[: len(data)]))
         heads = np.flatnonzero((data & 0xC0) != 0x80)
+        room = end - node
         back = powers(_INVERSE, len(data))
         begins, spans, ids = [], [], []
         for length in pieces.lengths:
-            heads = heads[node[heads] + length <= end[heads]]
+            heads = heads[room[heads] >= length]
             found = pieces.find(mixed((hashes[heads + length] - hashes[heads]) * back[heads]))
             hit = found >= 0
             begins.append(heads[hit])
@@ -121,21 +122,30 @@ class Lattice:
         spans.append(width[spelled])
         ids.append(np.full(spelled.sum(), -1, np.int32))
 
-        begin, span, piece = np.concatenate(begins), np.concatenate(spans), np.concatenate(ids)
-        order = np.argsort(begin * 512 + span, kind="stable")
-        begin, self.span, self.piece = begin[order], span[order], piece[order]
+        # Arcs are laid out by node, the longest first: it is the likeliest.
+        count = np.zeros(len(data) + 1, np.int64)
+        for begin in begins:
+            count[begin + 1] += 1
+        free = np.cumsum(count)
+        begin, self.span, self.piece = np.empty(free[-1], np.int64), np.empty(free[-1], np.int64), np.empty(free[-1], np.int32)
+        for heads, span, piece in zip(reversed(begins), reversed(spans), reversed(ids)):
+            at = free[heads]
+            free[heads] += 1
+            begin[at], self.span[at], self.piece[at] = heads, span, piece
         self.byte, self.data = begin, data
         self.start = node[begin]
         self.stop = self.start + self.span
         weight = np.where(self.piece >= 0, pieces.weights[self.piece], pieces.byte_weight * self.span)
-        self.low = np.searchsorted(self.start, np.arange(total + 1))
+        self.low = np.append(0, np.cumsum(np.bincount(self.start, minlength=total)))
         self.done = np.ones(total, bool)
         self.done[node] = False
 
         # Log-weight of all paths from each node to its string's end, nearest nodes first.
         rest = np.zeros(total)
-        far = np.argsort(end[begin] - self.start, kind="stable")
-        bounds = np.flatnonzero(np.diff((end[begin] - self.start)[far], prepend=0, append=-1))
+        left = room[begin]
+        # Short integers are sorted in linear time.
+        far = np.argsort(left.astype(np.uint16) if size.max(initial=0) < 1 << 16 else left, kind="stable")
+        bounds = np.flatnonzero(np.diff(left[far], prepend=0, append=-1))
         for a, b in zip(bounds[:-1], bounds[1:]):
             arcs = far[a:b]
             value = weight[arcs] + rest[self.stop[arcs]]
@@ -146,9 +156,8 @@ class Lattice:
         self.log_chance = np.minimum(weight + rest[self.stop] - rest[self.start], 0)
         self.chance = np.exp(self.log_chance)
         upto = np.append(0, np.cumsum(self.chance))
-        self.edge = self.start + np.minimum(upto[1:] - upto[self.low[self.start]], 1)
-        last = self.low[self.start + 1] - 1
-        self.edge[last] = self.start[last] + 1
+        self.edge = upto[1:] - upto[self.low[self.start]]
+        self.edge[self.low[1:][~self.done] - 1] = 1
 
     def ids(self, path: np.ndarray, pieces: Pieces) -> np.ndarray:
         """The piece ids along a path."""
@@ -165,8 +174,12 @@ class Lattice:
 
     def take(self, node: np.ndarray, chance: np.ndarray) -> np.ndarray:
         """The arc that a number between 0 and 1 picks at each node."""
-        arc = np.searchsorted(self.edge, node + chance, "right")
-        return np.clip(arc, self.low[node], self.low[node + 1] - 1)
+        arc = self.low[node]
+        on = np.flatnonzero(chance >= self.edge[arc])
+        while len(on):
+            arc[on] += 1
+            on = on[chance[on] >= self.edge[arc[on]]]
+        return arc
 
     def walk(self, nodes: np.ndarray, seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Random paths from ``nodes`` to their strings' ends: arcs path by path, and path sizes."""
