@@ -29,6 +29,8 @@ from lexitally.llm.words import mixed, powers, slices, text_bytes
 SAMPLES = 2
 _BASE = 0x9E3779B97F4A7C13
 _INVERSE = pow(_BASE, -1, 1 << 64)
+#: Odd factor that carries a hash into its high bits, which name the slot.
+_SPREAD = np.uint64(0xD6E8FEB86659FD93)
 
 
 class Pieces:
@@ -59,7 +61,7 @@ class Pieces:
         self.keys, self.ids = np.zeros(1 << slot_bits, np.uint64), np.full(1 << slot_bits, -1, np.int32)
         for i in plain:
             data = np.frombuffer(self.texts[i], np.uint8)
-            key = mixed(((data + np.uint64(1)) * powers(_BASE, len(data))[: len(data)]).sum(keepdims=True))[0]
+            key = (((data + np.uint64(1)) * powers(_BASE, len(data))[: len(data)]).sum(keepdims=True) * _SPREAD)[0]
             slot = int(key >> self.shift)
             while self.ids[slot] >= 0:
                 slot = (slot + 1) & self.mask
@@ -101,11 +103,11 @@ class Lattice:
         hashes = np.append(np.uint64(0), np.cumsum((data + np.uint64(1)) * powers(_BASE, len(data))[: len(data)]))
         heads = np.flatnonzero((data & 0xC0) != 0x80)
         room = end - node
-        back = powers(_INVERSE, len(data))
+        back = powers(_INVERSE, len(data))[: len(data)] * _SPREAD
         begins, spans, ids = [], [], []
         for length in pieces.lengths:
             heads = heads[room[heads] >= length]
-            found = pieces.find(mixed((hashes[heads + length] - hashes[heads]) * back[heads]))
+            found = pieces.find((hashes[heads + length] - hashes[heads]) * back[heads])
             hit = found >= 0
             begins.append(heads[hit])
             spans.append(np.full(hit.sum(), length))
@@ -158,6 +160,9 @@ class Lattice:
         upto = np.append(0, np.cumsum(self.chance))
         self.edge = upto[1:] - upto[self.low[self.start]]
         self.edge[self.low[1:][~self.done] - 1] = 1
+        # The chance to leave a path at an arc; there is none where the node has no other arc.
+        self.others = 1 - self.chance
+        self.others[self.low[:-1][np.diff(self.low) == 1]] = 0
 
     def ids(self, path: np.ndarray, pieces: Pieces) -> np.ndarray:
         """The piece ids along a path."""
@@ -299,20 +304,19 @@ def sample_segmentations(column: pa.Array, keys: np.ndarray, pieces: Pieces, sam
 
 
 def _part_times(lattice, path, time, at, barred, salt, rank) -> np.ndarray:
-    """Arrival times of the paths that first leave ``path`` at each arc from ``at`` on."""
+    """Arrival times of the paths that first leave ``path`` at each arc from ``at`` on; infinite if there are none."""
     log = lattice.log_chance[path]
-    before = np.cumsum(log) - log
-    rest = 1 - lattice.chance[path]
-    choices = lattice.low[lattice.start[path] + 1] - lattice.low[lattice.start[path]]
-    rest[choices == 1] = 0
+    before = (np.cumsum(log) - log)[at:]
+    rest = lattice.others[path[at:]]
     if barred:
-        rest[at] -= lattice.chance[list(barred)].sum()
-        if choices[at] == len(barred) + 1:
-            rest[at] = 0
-    rest[:at] = 0
-    noise = -np.log(uniform(salt + (np.uint64(rank + 1) << np.uint64(40)) + np.arange(len(path)).astype(np.uint64)))
+        rest[0] -= lattice.chance[list(barred)].sum()
+        node = lattice.start[path[at]]
+        if lattice.low[node + 1] - lattice.low[node] == len(barred) + 1:
+            rest[0] = 0
+    places = np.arange(at, len(path)).astype(np.uint64)
+    noise = -np.log(uniform(salt + (np.uint64(rank + 1) << np.uint64(40)) + places))
     with np.errstate(divide="ignore", over="ignore"):
-        return time + np.exp(np.log(noise) - before - np.log(np.maximum(rest, 0)))
+        return time + noise / np.maximum(rest, 0) * np.exp(-before)
 
 
 def _next_parts(lattice, live, parts, salt, rank) -> list[tuple]:
@@ -321,10 +325,11 @@ def _next_parts(lattice, live, parts, salt, rank) -> list[tuple]:
     for row in live:
         best = min(range(len(parts[row])), key=lambda i: parts[row][i][0].min(initial=np.inf))
         times, path, unit, at, barred = parts[row][best]
-        leave = int(times.argmin()) if len(times) else 0
-        if not len(times) or not np.isfinite(times[leave]):
+        first = int(times.argmin()) if len(times) else 0
+        if not len(times) or not np.isfinite(times[first]):
             continue
-        time, times[leave] = times[leave], np.inf
+        time, times[first] = times[first], np.inf
+        leave = at + first
         barred = (*barred, int(path[leave])) if leave == at else (int(path[leave]),)
         node = lattice.start[path[leave]]
         options = [arc for arc in range(lattice.low[node], lattice.low[node + 1]) if arc not in barred]
