@@ -3,7 +3,7 @@ ones (tokenizing, routing) and the windowed count also run on streaming frames."
 
 from lexitally.operators.counts import expand_ranges, running_counts, word_totals
 from lexitally.operators.dedup import first_copy_per_id, header_record_id
-from lexitally.operators.partitioning import spread_small_input
+from lexitally.operators.partitioning import spread
 from lexitally.operators.routing import (
     EQUAL_FIVE,
     MAIN,
@@ -38,7 +38,7 @@ __all__ = [
     "routed_counts",
     "running_counts",
     "side_branch",
-    "spread_small_input",
+    "spread",
     "whitespace_tokens",
     "windowed_word_counts",
     "word_totals",

@@ -10,7 +10,8 @@ function, which runs vectorized over Arrow batches:
 * ``reduce_by_key`` - ``"sum"``, ``"min"``, ``"max"``, or an associative, commutative
   ``(a, b) -> a`` applied first within each task and then across tasks, so a hot key
   is combined in pieces;
-* ``route`` - ordered ``(tag, predicate, transform)`` rules folded into ``CASE WHEN``.
+* ``route`` - ordered ``(tag, predicate, transform)`` rules folded into ``CASE WHEN``, or
+  ``value -> [(tag, value), ...]``, which may send a value to several outputs or to none.
 """
 
 from __future__ import annotations
@@ -122,7 +123,7 @@ def reduce_by_key(
 
 def route(
     df: DataFrame,
-    rules: Sequence[tuple[str, Column, Column | None]],
+    rules: Sequence[tuple[str, Column, Column | None]] | Callable[[str], Sequence[tuple[str | None, str]]],
     default_tag: str,
     value: str = "word",
     tag: str = "route",
@@ -130,8 +131,20 @@ def route(
     """Tag every row with the first rule whose predicate holds, else ``default_tag``;
     a rule's transform (if any) replaces ``value`` on its rows.
 
-    All rules are evaluated in one projection, so one pass serves every output.
+    All rules are evaluated in one projection, so one pass serves every output. A Python
+    function instead of rules gives the tagged values that each value becomes; a tag of
+    ``None`` stands for ``default_tag``.
     """
+    if callable(rules):
+        python_fn = rules
+
+        @F.pandas_udf("array<array<string>>")
+        def apply(values: pd.Series) -> pd.Series:
+            return values.map(lambda v: [list(pair) for pair in python_fn(v)])
+
+        pairs = df.withColumn("_pair", F.explode(apply(F.col(value))))
+        tagged = {tag: F.coalesce(F.col("_pair")[0], F.lit(default_tag)), value: F.col("_pair")[1]}
+        return pairs.withColumns(tagged).drop("_pair")
     tag_expr = None
     value_expr = None
     for rule_tag, predicate, transform in rules:

@@ -1,22 +1,15 @@
-"""Partition control for scans that come in fewer splits than there are cores."""
+"""Partition control for scans that come in fewer splits than a job can use."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
 
-def spread_small_input(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Round-robin a batch frame over at least ``min_partitions`` partitions.
+def spread(df: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Deal the rows of ``df`` round-robin over ``partitions`` partitions.
 
-    A Parquet file of one row group is scanned by one task, so tokenizing it would use
-    one core. Large inputs arrive in many splits and pass through untouched; this never
-    adds a shuffle to a scan that is already wide enough. Streaming frames are returned
-    as they are.
+    A compressed text file, or a Parquet file of one row group, is scanned by one task, so
+    tokenizing it uses one core unless it is dealt out first. This shuffles the raw rows;
+    without a number ``df`` is returned as it is, which suits inputs of many splits.
     """
-    if df.isStreaming:
-        return df
-    spark = df.sparkSession
-    wanted = min_partitions or spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= wanted:
-        return df
-    return df.repartition(wanted)
+    return df.repartition(partitions) if partitions else df

@@ -4,18 +4,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lexitally.operators.partitioning import spread_small_input
+from lexitally.operators.partitioning import spread
 from lexitally.operators.tokenize import lines_of
 from lexitally.sources.tables import read_table
 
 
-def text_lines(spark: SparkSession, tables_dir: str, columns: tuple[str, ...] = ()) -> DataFrame:
+def text_lines(
+    spark: SparkSession, tables_dir: str, columns: tuple[str, ...] = (), partitions: int | None = None
+) -> DataFrame:
     """The ``text_lines`` table with ``line`` = value minus one final CR.
 
-    Only ``columns`` and ``value`` are read from the file.
+    Only ``columns`` and ``value`` are read from the file. ``partitions`` spreads the lines of few large files.
     """
     raw = read_table(spark, tables_dir, "text_lines").select(*columns, "value")
-    return lines_of(spread_small_input(raw)).drop("value")
+    return lines_of(spread(raw, partitions)).drop("value")
 
 
 def default_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

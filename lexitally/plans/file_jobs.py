@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lexitally.functions.render import tuple_line
 from lexitally.operators.counts import running_counts
-from lexitally.operators.partitioning import spread_small_input
+from lexitally.operators.partitioning import spread
 from lexitally.operators.routing import route_by_length, routed_counts
 from lexitally.operators.tokenize import normalized_tokens, whitespace_tokens
 from lexitally.plans.common import text_lines
@@ -22,16 +22,18 @@ def running_word_count(
     paths: Sequence[str] | None = None,
     output: str | None = None,
     default_text: DataFrame | None = None,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Running counts of normalized words of text files, rendered ``(word,n)``.
 
     Reads every listed path (a path listed twice is read twice); with no path, counts
     ``default_text`` (a frame with a ``line`` column). Writes the rendered lines to the
-    new folder ``output``, or prints them when no folder is given. Returns the counted
+    new folder ``output``, or prints them when no folder is given. ``partitions`` spreads
+    the lines of few large files. Returns the counted
     frame ``word, count, rendered``.
     """
     if paths:
-        lines = spread_small_input(read_text_files(spark, paths))
+        lines = spread(read_text_files(spark, paths), partitions)
     elif default_text is not None:
         lines = default_text
     else:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lexitally.operators.counts import word_totals
 from lexitally.operators.dedup import first_copy_per_id, header_record_id
-from lexitally.operators.partitioning import spread_small_input
+from lexitally.operators.partitioning import spread
 from lexitally.operators.tokenize import normalized_tokens
 from lexitally.sources.tables import table_path
 from lexitally.sources.topic import read_topic_files, topic_text
@@ -21,10 +21,10 @@ def topic_records(spark: SparkSession, tables_dir: str, topic: str | None = None
 
 
 def topic_word_totals(
-    spark: SparkSession, tables_dir: str, topic: str = LINES_TOPIC
+    spark: SparkSession, tables_dir: str, topic: str = LINES_TOPIC, partitions: int | None = None
 ) -> DataFrame:
     """Normalized word totals over the decoded messages of one topic."""
-    records = spread_small_input(topic_records(spark, tables_dir, topic).select("value"))
+    records = spread(topic_records(spark, tables_dir, topic).select("value"), partitions)
     return word_totals(normalized_tokens(topic_text(records), line="text"))
 
 

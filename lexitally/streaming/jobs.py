@@ -79,8 +79,8 @@ def generated_string_running_count(
     """Print (or, given ``path``, store) running counts of generated strings."""
     frame = generated_running_count_frame(ticks, seed)
     if path is None:
-        return start(frame.select("rendered"), checkpoint, sink="console", trigger=trigger, rocksdb=True)
-    return start(frame, checkpoint, sink="parquet", path=path, trigger=trigger, rocksdb=True)
+        return start(frame.select("rendered"), checkpoint, sink="console", trigger=trigger)
+    return start(frame, checkpoint, sink="parquet", path=path, trigger=trigger)
 
 
 def feed_running_count_frame(feed: DataFrame) -> DataFrame:
@@ -92,7 +92,7 @@ def feed_running_word_counts(
     feed: DataFrame, checkpoint: str, path: str, trigger: dict | None = None
 ) -> StreamingQuery:
     return start(
-        feed_running_count_frame(feed), checkpoint, sink="parquet", path=path, trigger=trigger, rocksdb=True
+        feed_running_count_frame(feed), checkpoint, sink="parquet", path=path, trigger=trigger
     )
 
 
@@ -119,9 +119,9 @@ def feed_routed_word_count(
     frame = routed_count_frame(feed)
     if path is None:
         printed = frame.select("route", console_line().alias("rendered"))
-        return start(printed, checkpoint, sink="console", trigger=trigger, rocksdb=True)
+        return start(printed, checkpoint, sink="console", trigger=trigger)
     return start(
-        frame, checkpoint, sink="parquet", path=path, trigger=trigger, partition_by=("route",), rocksdb=True
+        frame, checkpoint, sink="parquet", path=path, trigger=trigger, partition_by=("route",)
     )
 
 
@@ -167,6 +167,42 @@ def live_feed_window_word_count(
     return start(counts, checkpoint, sink="parquet", path=path, trigger=trigger)
 
 
+def live_topic_window_word_count(
+    records: DataFrame,
+    checkpoint: str,
+    topic: str = "lines-in",
+    size: str = "5 seconds",
+    path: str | None = None,
+    trigger: dict | None = None,
+) -> StreamingQuery:
+    """Per-window word counts of a live topic on processing time, closed on the clock even
+    while the topic is idle; printed or stored."""
+    return live_feed_window_word_count(_payloads(records, topic), checkpoint, size, path, trigger)
+
+
+def live_topic_window_relay(
+    records: DataFrame,
+    checkpoint: str,
+    source_topic: str = "gen-strings",
+    sink_topic: str = "window-counts",
+    size: str = "1 second",
+    brokers: str | None = None,
+    path: str | None = None,
+    trigger: dict | None = None,
+) -> StreamingQuery:
+    """Publish a live topic's word counts per processing-time window, as ``word: n``."""
+    counts = live_windowed_counts(_payloads(records, source_topic), size)
+    return publish_stream(_count_messages(counts), checkpoint, sink_topic, brokers, path, trigger)
+
+
+def _payloads(records: DataFrame, topic: str) -> DataFrame:
+    return topic_text_frame(records, topic).select(F.col("text").alias("value"))
+
+
+def _count_messages(counts: DataFrame) -> DataFrame:
+    return to_messages(counts, message_line(), keep=("window_start", "window_end", "word", "count"))
+
+
 def topic_text_frame(records: DataFrame, topic: str | None = None) -> DataFrame:
     """Records of ``topic`` with ``text``, the decoded payload."""
     if topic is not None:
@@ -197,9 +233,7 @@ def window_relay_frame(
 ) -> DataFrame:
     """Per-window counts of a source topic as messages ``word: n`` with no key."""
     counts = windowed_counts_stream(topic_text_frame(records, topic), time, size, "text", delay=delay)
-    return to_messages(
-        counts, message_line(), keep=("window_start", "window_end", "word", "count")
-    )
+    return _count_messages(counts)
 
 
 def topic_window_relay(
@@ -239,13 +273,24 @@ def topic_relay(
     return publish_stream(relay_frame(records, source_topic), checkpoint, sink_topic, brokers, path, trigger)
 
 
-def generated_messages_frame(ticks: DataFrame, seed: int = 42, id_header: str = "gen_id") -> DataFrame:
-    """One message per generator row: the generated string, with the row id as header."""
-    return to_messages(
-        ticks,
-        generated_string("value", seed),
-        record_id_header("value", id_header),
-    )
+def _each_once(records: DataFrame, id_col: str, watermark: str | None, delay: str) -> DataFrame:
+    """One record per id. Without ``watermark`` the ids seen are kept for the life of the
+    query; with a watermark column they are forgotten once it passes them by ``delay``."""
+    if watermark is None:
+        return records.dropDuplicates([id_col])
+    return records.withWatermark(watermark, delay).dropDuplicatesWithinWatermark([id_col])
+
+
+def generated_messages_frame(
+    ticks: DataFrame, seed: int = 42, id_header: str = "gen_id", watermark: str | None = None, delay: str = "10 minutes"
+) -> DataFrame:
+    """One message per generator row: the generated string, with the row id as header.
+
+    A row sent twice (equal ``value``) is published once, and a row without an id not at
+    all. ``watermark`` and ``delay`` bound the set of ids kept, as in ``feed_messages_frame``.
+    """
+    unique = _each_once(ticks.where(F.col("value").isNotNull()), "value", watermark, delay)
+    return to_messages(unique, generated_string("value", seed), record_id_header("value", id_header))
 
 
 def generated_topic_fill(
@@ -256,9 +301,12 @@ def generated_topic_fill(
     brokers: str | None = None,
     path: str | None = None,
     trigger: dict | None = None,
+    watermark: str | None = None,
+    delay: str = "10 minutes",
 ) -> StreamingQuery:
-    """Publish a generated string per generator row, each carrying its row id."""
-    return publish_stream(generated_messages_frame(ticks, seed), checkpoint, sink_topic, brokers, path, trigger)
+    """Publish a generated string once per generator row, each carrying its row id."""
+    messages = generated_messages_frame(ticks, seed, watermark=watermark, delay=delay)
+    return publish_stream(messages, checkpoint, sink_topic, brokers, path, trigger)
 
 
 def feed_messages_frame(
@@ -270,10 +318,7 @@ def feed_messages_frame(
     set of seen ids is kept for the life of the query; with a watermark column, ids are
     forgotten once the watermark passes them by ``delay``.
     """
-    if watermark is None:
-        unique = feed.dropDuplicates([id_col])
-    else:
-        unique = feed.withWatermark(watermark, delay).dropDuplicatesWithinWatermark([id_col])
+    unique = _each_once(feed, id_col, watermark, delay)
     return to_messages(unique, F.col("value").cast("binary"), record_id_header(id_col, id_col))
 
 
@@ -284,9 +329,12 @@ def feed_topic_publish(
     brokers: str | None = None,
     path: str | None = None,
     trigger: dict | None = None,
+    watermark: str | None = None,
+    delay: str = "10 minutes",
 ) -> StreamingQuery:
     """Publish every receipt of a live feed once, with its ``seq`` as record id."""
-    return publish_stream(feed_messages_frame(feed), checkpoint, sink_topic, brokers, path, trigger)
+    messages = feed_messages_frame(feed, watermark=watermark, delay=delay)
+    return publish_stream(messages, checkpoint, sink_topic, brokers, path, trigger)
 
 
 def dedup_published_frame(records: DataFrame, id_header: str = "gen_id") -> DataFrame:

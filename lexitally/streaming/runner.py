@@ -54,14 +54,15 @@ def start(
     query_name: str | None = None,
     options: dict | None = None,
     for_each_batch: Callable[[DataFrame, int], None] | None = None,
-    rocksdb: bool = False,
+    rocksdb: bool = True,
 ) -> StreamingQuery:
     """Start ``df`` on a sink; the checkpoint keeps source positions and state.
 
     ``sink`` is a file format (``parquet``, ``text``, ...) written to ``path`` with
-    exactly-once commits, ``console`` for printing every row from the tasks, or ``foreachBatch`` with a function
-    that receives every micro-batch and its id. ``rocksdb`` starts the query on the
-    RocksDB state store, which the running-count state step needs.
+    exactly-once commits, ``console`` for printing every row from the
+    tasks, or ``foreachBatch`` with a function that receives every micro-batch and its id.
+    State is kept on the RocksDB store, off the heap, unless ``rocksdb`` is false; then the
+    session's own store is used.
     """
     if rocksdb:
         with rocksdb_state(df.sparkSession):

@@ -59,3 +59,17 @@ def test_route_first_matching_rule_wins(spark):
     rules = [("big", F.col("n") > 4, F.concat("word", F.lit("!"))), ("bigger", F.col("n") > 8, None)]
     got = sorted((r.route, r.word) for r in route(df, rules, "small").collect())
     assert got == [("big", "5!"), ("big", "9!"), ("small", "1")]
+
+
+def test_route_by_function_with_several_outputs(spark):
+    df = spark.createDataFrame([(1, "ab"), (2, "abcdef"), (3, "")], "n int, word string")
+    fn = lambda w: [(None, w), ("long", w + ">5")] if len(w) > 5 else [(None, w)] if w else []
+    got = sorted((r.n, r.route, r.word) for r in route(df, fn, "main").collect())
+    assert got == [(1, "main", "ab"), (2, "long", "abcdef>5"), (2, "main", "abcdef")]
+
+
+def test_route_by_function_equals_rules(spark):
+    df = spark.createDataFrame([(w,) for w in ["a", "fives", "longer", "x" * 9]], "word string")
+    rules = [("over", F.length("word") > 5, F.concat("word", F.lit("!")))]
+    fn = lambda w: [("over", w + "!")] if len(w) > 5 else [("rest", w)]
+    assert sorted(route(df, fn, "rest").collect()) == sorted(route(df, rules, "rest").select("word", "route").collect())

@@ -227,6 +227,47 @@ def test_live_windows_close_while_feed_is_idle(spark, tmp_path):
     assert sorted((r.word, r["count"]) for r in rows) == [("a", 2), ("b", 1)]
 
 
+def test_topic_windows_close_while_topic_is_idle(spark, tmp_path):
+    import time as clock
+
+    folder, schema = str(tmp_path / "in"), "topic string, value binary"
+    records = [("lines-in", bytearray(b"a b a")), ("other", bytearray(b"c"))]
+    spark.createDataFrame(records, schema).write.parquet(folder)
+    live = {"size": "2 seconds", "trigger": {"processingTime": "1 second"}}
+    read = lambda: spark.readStream.schema(schema).parquet(folder)
+    paths = [str(tmp_path / name) for name in ("counts", "relayed")]
+    queries = [
+        jobs.live_topic_window_word_count(read(), str(tmp_path / "cp1"), path=paths[0], **live),
+        jobs.live_topic_window_relay(read(), str(tmp_path / "cp2"), "lines-in", path=paths[1], **live),
+    ]
+    try:
+        deadline, found = clock.time() + 60, [[], []]
+        while clock.time() < deadline and not all(found):
+            clock.sleep(2)
+            try:
+                found = [spark.read.parquet(path).collect() for path in paths]
+            except Exception:
+                found = [[], []]
+    finally:
+        for query in queries:
+            query.stop()
+    assert sorted((r.word, r["count"]) for r in found[0]) == [("a", 2), ("b", 1)]
+    assert sorted(bytes(r.value) for r in found[1]) == [b"a: 2", b"b: 1"]
+
+
+def test_ticks_sent_twice_are_published_once(spark, tmp_path):
+    folder, schema = str(tmp_path / "in"), "timestamp timestamp, value long"
+    for _ in range(2):
+        ticks = spark.range(5).selectExpr("timestamp'2024-01-01 00:00:00' AS timestamp", "id AS value").coalesce(1)
+        ticks.write.mode("append").parquet(folder)
+    for name, bound in (("all", {}), ("recent", {"watermark": "timestamp"})):
+        stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(folder)
+        out = str(tmp_path / name)
+        run_until_done(jobs.generated_topic_fill(stream, f"{out}-cp", path=out, trigger=AVAILABLE_NOW, **bound))
+        published = spark.read.parquet(out).selectExpr("CAST(headers[0].value AS string) AS id")
+        assert sorted(r.id for r in published.collect()) == ["0", "1", "2", "3", "4"]
+
+
 def test_generator_running_count_on_a_live_rate_source(spark, tmp_path):
     import hashlib
     import time as clock
