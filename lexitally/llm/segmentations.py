@@ -343,7 +343,7 @@ def _next_parts(lattice, live, parts, salt, rank) -> list[tuple]:
 def _sampler(model_file: str, samples: int):
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = load_pieces(model_file)
-        for batch in slices(batches, "text", 1 << 21):
+        for batch in slices(batches, "text", 1 << 19):
             found = list(sample_segmentations(batch.column("text"), batch.column("key").to_numpy(), pieces, samples))
             rows, ranks, paths, logs, perturbed, inclusions, lattices = zip(*found)
             empty = batch.column("n_bytes").to_numpy()[list(rows)] == 0
