@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lexitally.llm.decontamination import benchmark_matches
-from lexitally.llm.line_dedup import LEAST_CHARS, drop_repeated_lines
+from lexitally.llm.line_dedup import drop_repeated_lines
 from lexitally.llm.line_quality import fit_quality, keep_good
 from lexitally.llm.near_duplicates import near_duplicate_groups
 from lexitally.llm.segmentations import segment_texts
@@ -29,11 +29,10 @@ def good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 def distinct_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents without lines that nearly repeat earlier ones.
 
-    A document that loses lines and has no line of full length left was a copy, and goes.
+    A document goes only if it loses lines and no text is left.
     """
     shorter = drop_repeated_lines(docs).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    has_lines = F.exists(F.split("text", "\n"), lambda line: F.length(line) >= LEAST_CHARS)
-    return shorter.where((F.col("lines_removed") == 0) | has_lines).select(*docs.columns)
+    return shorter.where((F.col("lines_removed") == 0) | F.col("text").rlike(r"\S")).select(*docs.columns)
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
