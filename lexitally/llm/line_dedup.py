@@ -25,8 +25,6 @@ SHINGLE_CHARS = 10
 BANDS, ROWS = 10, 3
 #: The estimate from 30 minima has a standard deviation of 0.08; pairs this far below are ruled out.
 MARGIN = 0.3
-#: Shorter lines (headings, list items, single words) repeat by nature and always stay.
-LEAST_CHARS = 40
 #: Lines are cut into pieces first, as finding a character takes time in proportion to its place.
 _PIECE = 128
 
@@ -97,15 +95,15 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
 
     Returns ``docs`` with all its columns, ``text_col`` without the repeats, and the new
     columns ``lines`` and ``lines_removed`` (which replace columns of these names). Lines end
-    at LF; those of under 40 characters always stay. Null and empty texts are returned as
-    they are, and so are rows without an id. Repeated rows (same id and text) stand at the
-    same place, so neither repeats the other. An empty table gives an empty result.
+    at LF; empty ones always stay. Null and empty texts are returned as they are, and so are
+    rows without an id. Repeated rows (same id and text) stand at the same place, so neither
+    repeats the other. An empty table gives an empty result.
     """
     staging = Staging(docs.sparkSession, "line-dedup")
     text = F.col(text_col).cast("string")
     place = {"_id": F.col(id_col).cast("long"), "_crc": F.crc32(text.cast("binary"))}
     lines = docs.where(F.col(id_col).isNotNull()).select(*[c.alias(n) for n, c in place.items()], F.posexplode(F.split(text, "\n")).alias("_no", "line"))
-    lines = lines.where(F.length("line") >= LEAST_CHARS).withColumn("id", F.xxhash64("line"))
+    lines = lines.where(F.length("line") > 0).withColumn("id", F.xxhash64("line"))
     found = staging.save(lines.select("_id", "_crc", "_no", "id"))
     distinct = lines.select("id", "line").dropDuplicates(["id"])
     groups = line_groups(distinct, staging, percent)

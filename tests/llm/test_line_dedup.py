@@ -15,7 +15,7 @@ def expected(rows):
     lines = {}
     for doc_id, text in rows:
         for no, line in enumerate((text or "").split("\n")):
-            if len(line) >= 40:
+            if line:
                 lines.setdefault(line, []).append((doc_id, no))
     names = sorted(lines, key=lambda line: min(lines[line]))
     group = components(range(len(names)), similar_pairs({i: shingles(n) for i, n in enumerate(names)}, 75))
@@ -56,6 +56,12 @@ def test_odd_rows(spark):
     assert drop_repeated_lines(df.limit(0)).count() == 0
 
 
+def test_short_lines(spark):
+    rows = [(1, "All rights reserved.\n\nred"), (2, "red\n\nAll rights reserved.\nblue"), (3, "All rights reserved!\nRed")]
+    got = {r.doc_id: r.text for r in drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {1: rows[0][1], 2: "\nblue", 3: "Red"}
+
+
 def test_documents(spark):
     docs = spark.read.parquet(f"{tables('sf0.001')}/documents.parquet").select("doc_id", "text")
     rows = [tuple(r) for r in docs.collect()]
