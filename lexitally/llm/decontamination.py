@@ -3,12 +3,14 @@
 Every run of as many words as a benchmark item has is a possible copy of it. The CGK random
 walk embeds runs and items so that few edits become few differing positions; sampled
 positions make hash keys, and repeated samples bring a run within the allowed edits together
-with its item at the target recall. Each candidate is confirmed by its exact edit distance,
-counted in words.
+with its item at the target recall. A copy with added or dropped words is longer or shorter
+than the item, so each candidate is confirmed by aligning the item with the run and the words
+around it, ends free; the edits are counted in words.
 
 Runs are embedded only if they hold enough word triples of the items of their length: ``k`` edits
-change at most ``3k`` triples, so this test never loses a match. Keys that no item has are left
-out before the shuffle.
+take at most ``3k`` triples from the run that starts with the copy (a replaced or dropped word
+three; an added word two, and one by pushing the copy's end out of the run), so this test never
+loses a match. Keys that no item has are left out before the shuffle.
 """
 
 from __future__ import annotations
@@ -82,17 +84,28 @@ def embedding_keys(runs: np.ndarray) -> np.ndarray:
     return keys
 
 
-def edit_distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Edit distance of each row of ``a`` to the same row of ``b``, in words."""
-    n = b.shape[1]
-    ramp = np.arange(n + 1, dtype=np.int32)
-    row = np.broadcast_to(ramp, (len(a), n + 1))
-    for i in range(a.shape[1]):
-        step = np.empty((len(a), n + 1), np.int32)
-        step[:, 0] = i + 1
-        step[:, 1:] = np.minimum(row[:, :-1] + (a[:, i, None] != b), row[:, 1:] + 1)
-        row = np.minimum.accumulate(step - ramp, axis=1) + ramp
-    return row[:, -1]
+def closest_parts(items: np.ndarray, texts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The part of each row of ``texts`` that is closest to the same row of ``items``.
+
+    Returns its edit distance in words, its start and its end. Of equally close parts, the
+    earliest start and then the latest end counts.
+    """
+    width = texts.shape[1]
+    # A cell holds edits and start in one number, in which an edit outweighs any start.
+    edit = width + 1
+    ramp = np.arange(width + 1, dtype=np.int64)
+    row = np.broadcast_to(ramp, (len(items), width + 1))
+    for i in range(items.shape[1]):
+        step = np.empty((len(items), width + 1), np.int64)
+        step[:, 0] = (i + 1) * edit
+        step[:, 1:] = np.minimum(row[:, :-1] + (items[:, i, None] != texts) * edit, row[:, 1:] + edit)
+        row = np.minimum.accumulate(step - ramp * edit, axis=1) + ramp * edit
+    end = width - np.argmin(row[:, ::-1], axis=1)
+    edits, start = np.divmod(row[np.arange(len(items)), end], edit)
+    # Zeros stand for places outside the document; leaving them out costs no edit.
+    inside = texts != 0
+    start = np.maximum(start, np.argmax(inside, axis=1))
+    return edits, start, np.minimum(end, width - np.argmax(inside[:, ::-1], axis=1))
 
 
 def _rows(matrix: np.ndarray) -> pa.Array:
@@ -131,31 +144,38 @@ def _dense_starts(known: np.ndarray, n: int) -> np.ndarray:
 
 
 def _candidate_runs(triples: np.ndarray, item_keys: np.ndarray, lengths: list[int]):
-    """``triples`` has the lengths of the items that hold each triple, as bits."""
+    """Runs with the allowed edits' words on each side, zeros where the document has none.
+
+    ``triples`` has the lengths of the items that hold each triple, as bits.
+    """
 
     def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             words = hash_words(batch.column("text"), fold_case=True)
-            if len(words.hashes) < LEAST_WORDS:
+            if len(words.hashes) < LEAST_WORDS - allowed_edits(LEAST_WORDS):
                 continue
             held = triples[_triple_slots(words.hashes)]
             places = np.flatnonzero(held)
             held = held[places]
             for n in lengths:
+                edits = allowed_edits(n)
                 found = _dense_starts(places[held & _length_bit(n) != 0], n)
                 row_end = words.rows[np.searchsorted(words.rows, found, "right")]
-                found = found[found + n <= row_end]
+                found = found[found + n - edits <= row_end]
                 for at in range(0, len(found), 4096):
                     starts = found[at : at + 4096]
-                    runs = words.hashes[starts[:, None] + np.arange(n)]
-                    keys = embedding_keys(runs)
+                    row = np.searchsorted(words.rows, starts, "right") - 1
+                    around = starts[:, None] + np.arange(-edits, n + edits)
+                    inside = (around >= words.rows[row, None]) & (around < words.rows[row + 1, None])
+                    texts = np.where(inside, words.hashes[np.where(inside, around, 0)], np.uint64(0))
+                    keys = embedding_keys(texts[:, edits : edits + n])
                     run, key = np.nonzero(item_keys[_slots(keys)])
-                    row = np.searchsorted(words.rows, starts[run], "right") - 1
+                    row = row[run]
                     yield pa.record_batch(
                         {
                             "id": batch.column("id").take(pa.array(row)),
-                            "start": pa.array(starts[run] - words.rows[row]),
-                            "run": _rows(runs[run]),
+                            "start": pa.array(starts[run] - edits - words.rows[row]),
+                            "run": _rows(texts[run]),
                             "key": pa.array(keys[run, key].view(np.int64)),
                         }
                     )
@@ -168,13 +188,14 @@ def _confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lengths = pc.list_value_length(batch.column("item")).to_numpy()
         for n in np.unique(lengths):
             same = batch.filter(pa.array(lengths == n))
-            run, item = (same.column(c).flatten().to_numpy().reshape(-1, n).view(np.uint64) for c in ("run", "item"))
+            run, item = (same.column(c).flatten().to_numpy().reshape(same.num_rows, -1).view(np.uint64) for c in ("run", "item"))
             # Several keys bring the same two together, and copies share their runs: each two are compared once.
-            both, place = np.unique(np.hstack([run, item]), axis=0, return_inverse=True)
-            distance = np.concatenate([edit_distances(part[:, :n], part[:, n:]) for part in np.split(both, range(4096, len(both), 4096))])[place]
-            out = {c: same.column(c) for c in ("id", "item_id", "start")}
-            out |= {"n_words": pa.array(np.full(len(run), n, np.int64)), "edits": pa.array(distance.astype(np.int64))}
-            yield pa.record_batch(out).filter(pa.array(distance <= allowed_edits(int(n))))
+            both, place = np.unique(np.hstack([item, run]), axis=0, return_inverse=True)
+            parts = [closest_parts(part[:, :n], part[:, n:]) for part in np.split(both, range(4096, len(both), 4096))]
+            edits, start, end = (np.concatenate(found)[place] for found in zip(*parts))
+            out = {c: same.column(c) for c in ("id", "item_id")}
+            out |= {"start": pc.add(same.column("start"), pa.array(start)), "n_words": pa.array(end - start), "edits": pa.array(edits)}
+            yield pa.record_batch(out).filter(pa.array(edits <= allowed_edits(int(n))))
 
 
 def _map(slots: DataFrame) -> np.ndarray:
@@ -211,7 +232,8 @@ def benchmark_matches(
     found = runs.join(item_keys, "key").select("id", "item_id", "start", "run", "item").mapInArrow(
         _confirm, "id long, item_id long, start long, n_words long, edits long"
     )
-    best = found.groupBy("id", "item_id").agg(F.min(F.struct("edits", "start", "n_words")).alias("best"))
+    closest = F.struct("edits", "start", (-F.col("n_words")).alias("shorter"))
+    best = found.groupBy("id", "item_id").agg(F.min(closest).alias("best"))
     return best.select(
-        F.col("id").alias(id_col), "item_id", "best.edits", F.col("best.start").alias("start_word"), "best.n_words"
+        F.col("id").alias(id_col), "item_id", "best.edits", F.col("best.start").alias("start_word"), (-F.col("best.shorter")).alias("n_words")
     )

@@ -24,7 +24,7 @@ def test_edited_passages_are_found(spark):
     for doc_id in range(400):
         item_id, words = rng.choice(items)
         words = list(words)
-        for _ in range(rng.randrange(allowed_edits(len(words)) // 2 + 1)):
+        for _ in range(allowed_edits(len(words))):
             at = rng.randrange(1, len(words) - 1)
             words[at : at + 1] = rng.choice([[], ["new"], [words[at], "new"]])
         if doc_id % 4:
@@ -40,7 +40,20 @@ def test_edited_passages_are_found(spark):
     texts, by_id = dict(docs), dict(items)
     for (doc_id, item_id), r in got.items():
         run = texts[doc_id].lower().split()[r.start_word : r.start_word + r.n_words]
-        assert r.edits == edits(run, by_id[item_id]) <= allowed_edits(r.n_words)
+        assert r.edits == edits(run, by_id[item_id]) <= allowed_edits(len(by_id[item_id]))
+
+
+def test_dropped_and_added_words(spark):
+    # Invented words; the item has 20 of them, so four may be edited.
+    item = [f"w{i}" for i in range(20)]
+    dropped = [w for i, w in enumerate(item) if i not in (3, 8, 12, 16)]
+    added = [x for i, w in enumerate(item) for x in ([w, f"new{i}"] if i in (3, 8, 12, 16) else [w])]
+    other = [f"x{i}" for i in range(30)]
+    texts = [dropped, other + dropped, dropped + other, other + added + other, added, dropped[1:]]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string").coalesce(1)
+    got = benchmark_matches(docs, spark.createDataFrame([(1, " ".join(item))], "item_id long, text string"))
+    found = sorted((r.doc_id, r.edits, r.start_word, r.n_words) for r in got.collect())
+    assert found == [(0, 4, 0, 16), (1, 4, 30, 16), (2, 4, 0, 16), (3, 4, 30, 24), (4, 4, 0, 24)]
 
 
 def test_exact_copies_in_documents(spark):
