@@ -28,7 +28,7 @@ from lexitally.llm.words import hash_words, mixed, slices
 SHINGLE_WORDS = 5
 BANDS, ROWS = 32, 4
 #: The estimate has a standard deviation of about 0.04; pairs this far below are ruled out.
-MARGIN = 0.15
+MARGIN = 0.2
 
 _MINIMA = BANDS * ROWS
 _draw = np.random.default_rng(71)

@@ -68,3 +68,13 @@ def test_documents_match_brute_force(spark, scale):
     docs = spark.read.parquet(f"{tables(scale)}/documents.parquet")
     rows = [(r.doc_id, r.text) for r in docs.select("doc_id", "text").collect()]
     assert found(near_duplicate_groups(docs)) == expected(rows)
+
+
+def test_links_with_a_low_estimate(spark):
+    # Invented words; each two texts share three quarters of their shingles, but only 0.57 to 0.59 by the estimate.
+    rows = []
+    for n in (33559, 65527, 69227, 129573):
+        words = [f"w{n}x{i}" for i in range(84)]
+        rows += [(2 * n, " ".join(words[:74])), (2 * n + 1, " ".join(words[:64] + words[74:]))]
+    got = near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in got} == {i: i - i % 2 for i, _ in rows}
