@@ -16,6 +16,7 @@ from lexitally.llm.main_text import extract_main_text
 from lexitally.llm.near_duplicates import near_duplicate_groups
 from lexitally.llm.repeated_windows import remove_repeated_windows
 from lexitally.llm.segmentations import segment_texts
+from lexitally.llm.token_counts import count_tokens
 from lexitally.llm.url_rules import judge_urls
 from lexitally.llm.warc import read_warc, write_warc
 from lexitally.sources.tables import read_table
@@ -29,6 +30,9 @@ URL_RULES = [
     ("net", "/fr/", "block"),
 ]
 
+#: Tokens that a training example can hold.
+CONTEXT_TOKENS = 2048
+
 
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's near-duplicate group, and whether it is the one to keep."""
@@ -81,3 +85,10 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The documents that hold benchmark items, with the closest passage of each."""
     return benchmark_matches(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+
+
+def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's size in bytes and tokens, and whether it is too long for one training example."""
+    docs = count_tokens(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
+    return docs.select("doc_id", n_bytes.alias("n_bytes"), "n_tokens", (F.col("n_tokens") > CONTEXT_TOKENS).alias("over_limit"))
