@@ -14,6 +14,7 @@ from lexitally.llm.line_dedup import drop_repeated_lines
 from lexitally.llm.line_quality import THRESHOLD, fit_quality, held_out, score_quality
 from lexitally.llm.main_text import extract_main_text
 from lexitally.llm.near_duplicates import near_duplicate_groups
+from lexitally.llm.ranked_search import search_documents
 from lexitally.llm.repeated_windows import remove_repeated_windows
 from lexitally.llm.segmentations import segment_texts
 from lexitally.llm.token_counts import count_tokens
@@ -92,3 +93,8 @@ def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = count_tokens(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
     n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
     return docs.select("doc_id", n_bytes.alias("n_bytes"), "n_tokens", (F.col("n_tokens") > CONTEXT_TOKENS).alias("over_limit"))
+
+
+def benchmark_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that fit each benchmark item best, to look for paraphrases and sources."""
+    return search_documents(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
