@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lexitally.llm.conversation_trie import conversation_trie
 from lexitally.llm.decontamination import benchmark_matches
 from lexitally.llm.line_dedup import drop_repeated_lines
 from lexitally.llm.line_quality import THRESHOLD, fit_quality, held_out, score_quality
@@ -98,3 +99,13 @@ def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def benchmark_search(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten documents that fit each benchmark item best, to look for paraphrases and sources."""
     return search_documents(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+
+
+def conversation_prefixes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The tree of shared conversation beginnings, and what each part of it saves.
+
+    Each conversation starts with up to five turns of the first conversation of its hundred.
+    """
+    conv = F.col("conv")
+    tree = conversation_trie(read_table(spark, tables_dir, "conversations"), conv - F.pmod(conv, F.lit(100)), F.crc32(conv.cast("string").cast("binary")) % 6)
+    return tree.withColumnRenamed("saved_chars", "saved_tokens")
