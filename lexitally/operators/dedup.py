@@ -13,15 +13,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def header_value(name: str, headers: Column | str = "headers") -> Column:
+    """The bytes of the first header named ``name``; null if there is none."""
+    headers = F.col(headers) if isinstance(headers, str) else headers
+    return F.get(F.filter(headers, lambda h: h["key"] == F.lit(name)), 0)["value"]
+
+
 def header_record_id(headers: Column | str = "headers", key: str = "gen_id") -> Column:
     """The first header named ``key``, read as ASCII decimal digits, as a bigint.
 
     Null when there is no such header, when its value is not all digits, or when the
     number does not fit in a bigint.
     """
-    headers = F.col(headers) if isinstance(headers, str) else headers
-    raw = F.get(F.filter(headers, lambda h: h["key"] == F.lit(key)), 0)["value"]
-    text = raw.cast("string")
+    text = header_value(key, headers).cast("string")
     return F.when(text.rlike(r"\A[0-9]+\z"), text.try_cast("long"))
 
 
