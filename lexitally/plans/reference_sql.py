@@ -170,3 +170,45 @@ SELECT path, line_no, pos::INTEGER AS pos, word,
   (row_number() OVER (PARTITION BY word ORDER BY path, line_no, pos))::BIGINT AS count
 FROM tokens
 """
+
+TOPIC_RUNNING_BYTES_SQL = """
+SELECT partition, "offset", key, coalesce(octet_length(value), 0)::BIGINT AS bytes,
+  (sum(coalesce(octet_length(value), 0)) OVER (PARTITION BY partition, key ORDER BY "offset"))::BIGINT AS total
+FROM topic_records WHERE topic = 'lines-in'
+"""
+
+# Messages with the values of their headers src and seq.
+RESENT_HEADERS = """
+resent AS (
+  SELECT *, list_filter(headers, lambda h: h.key = 'src')[1].value AS src, list_filter(headers, lambda h: h.key = 'seq')[1].value AS seq
+  FROM resent_records
+)"""
+
+# Sender names are ASCII.
+TOPIC_MISSING_RANGES_SQL = f"""
+WITH {RESENT_HEADERS}, numbers AS (
+  SELECT DISTINCT decode(src) AS src, decode(seq)::BIGINT AS seq FROM resent
+  WHERE src IS NOT NULL AND regexp_full_match(decode(seq), '[0-9]{{1,18}}')
+), gaps AS (SELECT src, seq, lag(seq) OVER (PARTITION BY src ORDER BY seq) AS below FROM numbers)
+SELECT src, below + 1 AS first_seq, seq - 1 AS last_seq, seq - below - 1 AS missing FROM gaps WHERE seq > below + 1
+"""
+
+TOPIC_LATENESS_SQL = """
+WITH timed AS (
+  SELECT topic, partition, greatest(0, epoch_us(max(timestamp) OVER (
+    PARTITION BY topic, partition ORDER BY "offset" ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
+  )) - epoch_us(timestamp)) AS lateness
+  FROM topic_records
+)
+SELECT topic, partition, count(*)::BIGINT AS records, count_if(lateness > 0)::BIGINT AS late_records,
+  max(lateness)::BIGINT AS max_lateness_us
+FROM timed GROUP BY topic, partition
+"""
+
+DISTINCT_FILE_WORD_TOTALS_SQL = f"""
+WITH {_TEXT_LINES}, files AS (
+  SELECT path, list(line ORDER BY line_no) AS text FROM lines GROUP BY path
+), kept AS (SELECT min(path) AS path FROM files GROUP BY text),
+tokens AS (SELECT path, unnest({_NORM_ARRAY}) AS word FROM lines SEMI JOIN kept USING (path))
+SELECT word, count(*)::BIGINT AS count, count(DISTINCT path)::BIGINT AS texts FROM tokens GROUP BY word
+"""

@@ -133,3 +133,20 @@ def ordered_running_word_counts(
     blocks = ["path", F.floor(F.col("line_no") / F.lit(lines_per_block))]
     counted = ordered_running_counts(tokens, "word", ("path", "line_no", "pos"), blocks)
     return counted.select("path", "line_no", "pos", "word", "count")
+
+
+def distinct_file_word_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Word totals over files that were partly copied under other paths: ``word, count, texts``.
+
+    Files with the same lines in the same order are one text and count once; ``texts`` is the
+    number of texts that hold the word. A file's digest combines those of its numbered lines in
+    any order, so a large file is read by many tasks.
+    """
+    lines = text_lines(spark, tables_dir, ("path", "line_no"))
+    digest = F.sha2(F.concat(F.col("line_no").cast("string"), F.lit(":"), "line"), 256)
+    parts = [F.conv(F.substring(digest, at, 16), 16, -10).cast("long") for at in (1, 17, 33, 49)]
+    files = lines.groupBy("path").agg(F.count(F.lit(1)).alias("lines"), *[F.bit_xor(part).alias(f"digest{i}") for i, part in enumerate(parts)])
+    texts = files.groupBy("lines", *[f"digest{i}" for i in range(len(parts))]).agg(F.min("path").alias("path"))
+    words = normalize(lines.join(texts.select("path"), "path", "left_semi"), keep=("path",))
+    per_text = words.groupBy("word", "path").agg(F.count(F.lit(1)).alias("count"))
+    return per_text.groupBy("word").agg(F.sum("count").alias("count"), F.count(F.lit(1)).alias("texts"))

@@ -1,6 +1,6 @@
 """Writers: text files, the console and message topics."""
 
-from lexitally.sinks.text import print_lines, write_text
+from lexitally.sinks.text import print_lines, printed, write_text
 from lexitally.sinks.topic import (
     MESSAGE_COLUMNS,
     publish_batch,
@@ -13,6 +13,7 @@ from lexitally.sinks.topic import (
 __all__ = [
     "MESSAGE_COLUMNS",
     "print_lines",
+    "printed",
     "publish_batch",
     "publish_stream",
     "read_published",

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import sys
+from collections.abc import Iterator
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -33,3 +35,21 @@ def print_lines(df: DataFrame, column: str) -> None:
     send standard output to the executor's error log, where the lines appear.
     """
     df.select(F.col(column).cast("string")).foreachPartition(_print_partition)
+
+
+def printed(df: DataFrame, line: Column | str) -> DataFrame:
+    """Pass all rows on unchanged and print ``line`` of each on the way, as ``print_lines`` does.
+
+    So one pass over a stream can print its rows and store them. Rows of a task that runs again
+    are printed again.
+    """
+    columns = df.columns
+
+    def show(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sys.stdout.write("".join(f"{text}\n" for text in batch.column("_line").to_pylist()))
+            sys.stdout.flush()
+            yield batch.select(columns)
+
+    line = F.col(line) if isinstance(line, str) else line
+    return df.withColumn("_line", line.cast("string")).mapInArrow(show, df.schema)

@@ -4,6 +4,7 @@ Every job takes a streaming DataFrame (from ``lexitally.sources``), a checkpoint
 and a sink, and returns the started ``StreamingQuery``.
 """
 
+from lexitally.streaming.reduce import running_reduce_stream
 from lexitally.streaming.running import counted_stream, running_counts_stream
 from lexitally.streaming.runner import (
     AVAILABLE_NOW,
@@ -11,13 +12,12 @@ from lexitally.streaming.runner import (
     run_until_done,
     start,
     state_partitions,
+    stop_when_idle,
 )
 from lexitally.streaming.totals import latest_totals, read_changes, start_word_totals
 from lexitally.streaming.windows import (
     live_windowed_counts,
     windowed_counts_stream,
-    with_heartbeat,
-    with_processing_time,
 )
 from lexitally.streaming.workspace import checkpoint_root, work_dir
 
@@ -31,11 +31,11 @@ __all__ = [
     "rocksdb_state",
     "run_until_done",
     "running_counts_stream",
+    "running_reduce_stream",
     "start",
     "start_word_totals",
     "state_partitions",
+    "stop_when_idle",
     "windowed_counts_stream",
-    "with_heartbeat",
-    "with_processing_time",
     "work_dir",
 ]

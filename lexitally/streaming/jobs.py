@@ -8,7 +8,7 @@ job also has a ``*_frame`` function returning the unstarted streaming DataFrame.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -16,13 +16,16 @@ from lexitally.functions.generator import generated_string
 from lexitally.functions.payload import payload_text
 from lexitally.functions.render import console_line, message_line
 from lexitally.functions.text import normalized_words, whitespace_split
-from lexitally.operators.dedup import first_copy_per_id, header_record_id
+from lexitally.operators.dedup import first_copy_per_id, header_record_id, header_value
 from lexitally.operators.routing import MAIN, route_by_length
 from lexitally.operators.tokenize import explode_words
+from lexitally.sinks.text import printed
 from lexitally.sinks.topic import publish_stream, record_id_header, to_messages
+from lexitally.streaming.first_copies import first_copies_stream
+from lexitally.streaming.reduce import running_reduce_stream
 from lexitally.streaming.running import counted_stream, running_counts_stream
 from lexitally.streaming.runner import start
-from lexitally.streaming.totals import start_changes, start_word_totals
+from lexitally.streaming.totals import ChangeWriter, start_changes, start_word_totals
 from lexitally.streaming.windows import live_windowed_counts, windowed_counts_stream
 
 #: How far a record's time may lie behind the newest one and still count in its window.
@@ -76,11 +79,11 @@ def generated_string_running_count(
     seed: int = 42,
     trigger: dict | None = None,
 ) -> StreamingQuery:
-    """Print (or, given ``path``, store) running counts of generated strings."""
+    """Print running counts of generated strings; given ``path``, also store them."""
     frame = generated_running_count_frame(ticks, seed)
     if path is None:
         return start(frame.select("rendered"), checkpoint, sink="console", trigger=trigger)
-    return start(frame, checkpoint, sink="parquet", path=path, trigger=trigger)
+    return start(printed(frame, "rendered"), checkpoint, sink="parquet", path=path, trigger=trigger)
 
 
 def feed_running_count_frame(feed: DataFrame) -> DataFrame:
@@ -96,6 +99,30 @@ def feed_running_word_counts(
     )
 
 
+# Running reduce with a user's own function.
+
+
+def _next_pause(record: tuple | None, seq: int, received: int) -> tuple:
+    """``lines, seq, longest_pause_us, received`` after one more line."""
+    if record is None:
+        return 1, seq, 0, received
+    lines, _, longest, before = record
+    return lines + 1, seq, max(longest, received - before), received
+
+
+def longest_pause_frame(feed: DataFrame) -> DataFrame:
+    """``feed, lines, seq, longest_pause_us`` for every line of every feed: its number, and the
+    longest time without a line so far. Lines count in ``seq`` order."""
+    timed = feed.select("feed", "seq", F.unix_micros("recv_ts").alias("received"))
+    record = "lines bigint, seq bigint, longest_pause_us bigint, received bigint"
+    return running_reduce_stream(timed, ["feed"], ["seq", "received"], _next_pause, record, ["seq"]).drop("received")
+
+
+def feed_running_longest_pause(feed: DataFrame, checkpoint: str, path: str, trigger: dict | None = None) -> StreamingQuery:
+    """Report at every line how long its feed has been silent at most."""
+    return start(longest_pause_frame(feed), checkpoint, sink="parquet", path=path, trigger=trigger)
+
+
 # Length routing with running counts on the main output.
 
 
@@ -115,14 +142,13 @@ def feed_routed_word_count(
     path: str | None = None,
     trigger: dict | None = None,
 ) -> StreamingQuery:
-    """Route a feed's words; store all outputs under ``path`` split by route, or print."""
+    """Route a feed's words and print all outputs; given ``path``, also store them split by route."""
     frame = routed_count_frame(feed)
     if path is None:
         printed = frame.select("route", console_line().alias("rendered"))
         return start(printed, checkpoint, sink="console", trigger=trigger)
-    return start(
-        frame, checkpoint, sink="parquet", path=path, trigger=trigger, partition_by=("route",)
-    )
+    shown = printed(frame, console_line())
+    return start(shown, checkpoint, sink="parquet", path=path, trigger=trigger, partition_by=("route",))
 
 
 # Windowed counts, each window emitted once when it closes.
@@ -145,11 +171,11 @@ def feed_window_word_count(
     delay: str = FEED_DELAY,
     trigger: dict | None = None,
 ) -> StreamingQuery:
-    """Per-window whitespace word counts of a feed, printed or stored."""
+    """Per-window whitespace word counts of a feed, printed and, given ``path``, stored."""
     frame = window_count_frame(feed, time, size, delay=delay)
     if path is None:
         return start(frame.select("rendered"), checkpoint, sink="console", trigger=trigger)
-    return start(frame, checkpoint, sink="parquet", path=path, trigger=trigger)
+    return start(printed(frame, "rendered"), checkpoint, sink="parquet", path=path, trigger=trigger)
 
 
 def live_feed_window_word_count(
@@ -160,11 +186,11 @@ def live_feed_window_word_count(
     trigger: dict | None = None,
 ) -> StreamingQuery:
     """Per-window word counts of a live feed on processing time, closed on the clock
-    even while the feed is idle; printed or stored."""
+    even while the feed is idle; printed and, given ``path``, stored."""
     counts = live_windowed_counts(feed.select("value"), size).withColumn("rendered", console_line())
     if path is None:
         return start(counts.select("rendered"), checkpoint, sink="console", trigger=trigger)
-    return start(counts, checkpoint, sink="parquet", path=path, trigger=trigger)
+    return start(printed(counts, "rendered"), checkpoint, sink="parquet", path=path, trigger=trigger)
 
 
 def live_topic_window_word_count(
@@ -176,7 +202,7 @@ def live_topic_window_word_count(
     trigger: dict | None = None,
 ) -> StreamingQuery:
     """Per-window word counts of a live topic on processing time, closed on the clock even
-    while the topic is idle; printed or stored."""
+    while the topic is idle; printed and, given ``path``, stored."""
     return live_feed_window_word_count(_payloads(records, topic), checkpoint, size, path, trigger)
 
 
@@ -220,11 +246,46 @@ def topic_window_word_count(
     delay: str = TOPIC_DELAY,
     trigger: dict | None = None,
 ) -> StreamingQuery:
-    """Per-window whitespace word counts of one topic's messages, printed or stored."""
+    """Per-window whitespace word counts of one topic's messages, printed and, given ``path``, stored."""
     frame = window_count_frame(topic_text_frame(records, topic), time, size, "text", delay)
     if path is None:
         return start(frame.select("rendered"), checkpoint, sink="console", trigger=trigger)
-    return start(frame, checkpoint, sink="parquet", path=path, trigger=trigger)
+    return start(printed(frame, "rendered"), checkpoint, sink="parquet", path=path, trigger=trigger)
+
+
+def trending_words(counts: DataFrame, top: int) -> DataFrame:
+    """The ``top`` most frequent words of each window: ``window_start, window_end, rank, word, count``.
+
+    Equally frequent words rank in ASCII order. Each task ranks its own words first, so only
+    ``top`` rows per task and window are compared in one place.
+    """
+    order = Window.partitionBy("window_start", "window_end").orderBy(F.desc("count"), "word")
+    ranked = counts.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
+    return ranked.select("window_start", "window_end", "rank", "word", "count")
+
+
+def topic_trending_words(
+    records: DataFrame,
+    checkpoint: str,
+    path: str,
+    topic: str = "lines-in",
+    size: str = "5 minutes",
+    top: int = 10,
+    time: str = "timestamp",
+    delay: str = TOPIC_DELAY,
+    trigger: dict | None = None,
+) -> StreamingQuery:
+    """Rank the most frequent normalized words of every window of a topic's messages.
+
+    A window closes as a whole, so its ranks are final and are written once, to the folder of
+    the micro-batch that closed it.
+    """
+    texts = topic_text_frame(records, topic)
+    counts = windowed_counts_stream(texts, time, size, "text", normalized_words, delay)
+    store = ChangeWriter(path)
+    return start(
+        counts, checkpoint, sink="foreachBatch", trigger=trigger, for_each_batch=lambda batch, batch_id: store(trending_words(batch, top), batch_id)
+    )
 
 
 def window_relay_frame(
@@ -337,6 +398,22 @@ def feed_topic_publish(
     return publish_stream(messages, checkpoint, sink_topic, brokers, path, trigger)
 
 
+def resent_dedup_frame(records: DataFrame, topic: str = "lines-in") -> DataFrame:
+    """``partition, offset, src, seq, value`` of a topic's messages without re-sent ones.
+
+    A message's id is its sender and the sender's own number, in the headers ``src`` and ``seq``.
+    """
+    sent = records.where(F.col("topic") == topic).select(
+        "partition", "offset", header_value("src").alias("src"), header_value("seq").alias("seq"), "value"
+    )
+    return first_copies_stream(sent, ["src", "seq"])
+
+
+def topic_dedup(records: DataFrame, checkpoint: str, path: str, topic: str = "lines-in", trigger: dict | None = None) -> StreamingQuery:
+    """Store a topic's messages, each once however often its sender sent it."""
+    return start(resent_dedup_frame(records, topic), checkpoint, sink="parquet", path=path, trigger=trigger)
+
+
 def dedup_published_frame(records: DataFrame, id_header: str = "gen_id") -> DataFrame:
     """Drop every record whose header id was seen before (reader-side duplicate removal)."""
     with_id = records.withColumn(id_header, header_record_id("headers", id_header))

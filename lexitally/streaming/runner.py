@@ -7,8 +7,10 @@ process everything available and stop (a replay, or a job run on a schedule).
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -103,6 +105,28 @@ def run_until_done(query: StreamingQuery, timeout_s: float | None = None) -> Non
         raise RuntimeError(f"{late} rows came later than the watermark delay allows and were left out")
 
 
+def stop_when_idle(query: StreamingQuery, idle_s: float, timeout_s: float = 600) -> None:
+    """Stop a live query that has read something, then nothing in the batches of ``idle_s`` seconds.
+
+    With ``idle_s`` above the length of its windows, all windows on the machine's clock are closed.
+    """
+    give_up = time.monotonic() + timeout_s
+    last_read, done = None, False
+    while query.isActive and not done:
+        if time.monotonic() > give_up:
+            query.stop()
+            raise TimeoutError(f"streaming query {query.name or query.id} was not idle within {timeout_s} s")
+        time.sleep(0.2)
+        for progress in query.recentProgress:
+            began = datetime.fromisoformat(progress["timestamp"])
+            if progress["numInputRows"]:
+                last_read = began
+            done = last_read is not None and (began - last_read).total_seconds() >= idle_s
+    query.stop()
+    if query.exception() is not None:
+        raise query.exception()
+
+
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 

@@ -1,43 +1,71 @@
 """Tumbling-window word counts on a stream, each window emitted once when it closes.
 
-Time is either a column of the records (their receive or create time) or processing
-time, added with ``with_processing_time``. The watermark is set on the records, before
-tokenizing, so every record, even one that yields no words, moves time forward; a
-window closes once the watermark passes its end. ``delay`` is how far records may run
-behind the newest one and still count. On a live stream with processing time nothing
-is ever late.
+``windowed_counts_stream`` takes time from a column of the records (their receive or create
+time). The watermark is set on the records, before tokenizing, so every record, even one that
+yields no words, moves time forward; a window closes once the watermark passes its end.
+``delay`` is how far records may run behind the newest one and still count.
+
+``live_windowed_counts`` takes time from the machine's clock when a record is read. Timers close
+its windows, also while nothing arrives, and no record is ever late.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StatefulProcessor
 
 from lexitally.functions.text import whitespace_split
 from lexitally.operators.tokenize import explode_words
 from lexitally.operators.windows import windowed_word_counts
 
-
-def with_processing_time(records: DataFrame, time: str = "proc_time") -> DataFrame:
-    """Stamp every record with the micro-batch's processing time."""
-    return records.withColumn(time, F.current_timestamp())
+#: Words are dealt to so many groups, each with its own open windows and timers.
+CLOCK_GROUPS = 64
 
 
-def with_heartbeat(records: DataFrame, rows_per_second: int = 1) -> DataFrame:
-    """Union a live stream with heartbeat rows that carry no text (all columns null).
+class _ClockWindows(StatefulProcessor):
+    """Keeps the counts of each micro-batch until their window ends, then adds them up.
 
-    Stamped with processing time afterwards, heartbeats make every trigger advance the
-    watermark, so windows close on the clock while the feed is idle instead of waiting
-    for the next real record.
+    A window that has closed is never opened again: if the clock steps back, records join the
+    window after the last closed one, and come out when the clock has passed its end.
     """
-    spark = records.sparkSession
-    ticks = spark.readStream.format("rate").option("rowsPerSecond", int(rows_per_second)).load()
-    empty = ticks.select(
-        *[F.lit(None).cast(f.dataType).alias(f.name) for f in records.schema.fields]
-    )
-    return records.unionByName(empty)
+
+    def __init__(self, size_ms: int):
+        self.size = size_ms
+
+    def init(self, handle) -> None:
+        self.handle = handle
+        self.open = handle.getListState("open", "start bigint, words array<string>, counts array<bigint>")
+        self.closed = handle.getValueState("closed", "upto bigint")
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        counts = pd.concat(list(rows), ignore_index=True).groupby("word")["n"].sum()
+        now = timerValues.getCurrentProcessingTimeInMs()
+        start = max(now - now % self.size, self.closed.get()[0] if self.closed.exists() else 0)
+        self.open.appendValue((start, counts.index.tolist(), counts.tolist()))
+        self.handle.registerTimer(start + self.size)
+        return iter([])
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        end = expiredTimerInfo.getExpiryTimeInMs()
+        held = list(self.open.get())
+        later = [part for part in held if part[0] >= end]
+        if later:
+            self.open.put(later)
+        else:
+            self.open.clear()
+        self.closed.update((end,))
+        due = [pd.DataFrame({"start": start, "word": list(words), "count": list(counts)}) for start, words, counts in held if start < end]
+        if due:
+            yield pd.concat(due).groupby(["start", "word"], as_index=False)["count"].sum()
+
+
+def _count_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        yield batch.groupby(["bucket", "word"]).size().reset_index(name="n")
 
 
 def live_windowed_counts(
@@ -45,16 +73,21 @@ def live_windowed_counts(
     size: str,
     text: str = "value",
     tokenizer: Callable[[Column | str], Column] = whitespace_split,
-    heartbeat_per_second: int = 1,
-    time: str = "proc_time",
 ) -> DataFrame:
-    """Processing-time tumbling windows of a live stream, closed on the clock.
+    """``window_start, window_end, word, count`` per window of the machine's clock.
 
-    Records are stamped with processing time after a heartbeat is mixed in, so nothing
-    is ever late and an idle window still closes about one trigger after its end.
+    ``size`` is a fixed length such as ``"5 seconds"``; windows start at its multiples since the
+    epoch. Each is emitted once, by the first trigger after its end.
     """
-    stamped = with_processing_time(with_heartbeat(records, heartbeat_per_second), time)
-    return windowed_counts_stream(stamped, time, size, text=text, tokenizer=tokenizer)
+    spark = records.sparkSession
+    length = spark.range(1).select(F.expr(f"unix_millis(timestamp_seconds(0) + INTERVAL {size})")).first()[0]
+    words = explode_words(records, tokenizer(text))
+    dealt = words.select(F.pmod(F.xxhash64("word"), F.lit(CLOCK_GROUPS)).cast("int").alias("bucket"), "word")
+    counted = dealt.mapInPandas(_count_batches, "bucket int, word string, n bigint").groupBy("bucket")
+    closed = counted.transformWithStateInPandas(_ClockWindows(length), "start bigint, word string, count bigint", "append", "ProcessingTime")
+    return closed.select(
+        F.timestamp_millis("start").alias("window_start"), F.timestamp_millis(F.col("start") + length).alias("window_end"), "word", "count"
+    )
 
 
 def windowed_counts_stream(
