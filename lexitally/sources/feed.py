@@ -10,6 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lexitally.functions.text import strip_final_cr
+
 # Schema of feed capture files: receipt sequence number, sending connection, receive
 # time and the line without its LF.
 FEED_SCHEMA = "seq bigint, feed string, recv_ts timestamp, value string"
@@ -28,18 +30,15 @@ def read_line_feed(
 
     ``path`` with ``fmt="parquet"`` reads capture files of ``schema``; ``fmt="text"``
     reads plain text files into a ``value`` column, split at LF only. ``host``/``port``
-    read a socket instead.
+    read a socket instead. The lines of both lose one final CR; those of capture files
+    have lost it already.
     """
     if host is not None:
-        return (
-            spark.readStream.format("socket")
-            .option("host", host)
-            .option("port", int(port))
-            .load()
-        )
+        lines = spark.readStream.format("socket").option("host", host).option("port", int(port)).load()
+        return lines.withColumn("value", strip_final_cr("value"))
     reader = spark.readStream
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     if fmt == "text":
-        return reader.option("lineSep", "\n").text(path)
+        return reader.option("lineSep", "\n").text(path).withColumn("value", strip_final_cr("value"))
     return reader.schema(schema).format(fmt).load(path)

@@ -4,7 +4,7 @@ Every job takes a streaming DataFrame (from ``lexitally.sources``), a checkpoint
 and a sink, and returns the started ``StreamingQuery``.
 """
 
-from lexitally.streaming.reduce import running_reduce_stream
+from lexitally.streaming.reduce import running_reduce_stream, windowed_reduce
 from lexitally.streaming.running import counted_stream, running_counts_stream
 from lexitally.streaming.runner import (
     AVAILABLE_NOW,
@@ -37,5 +37,6 @@ __all__ = [
     "state_partitions",
     "stop_when_idle",
     "windowed_counts_stream",
+    "windowed_reduce",
     "work_dir",
 ]

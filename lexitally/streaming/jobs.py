@@ -15,14 +15,14 @@ from pyspark.sql.streaming import StreamingQuery
 from lexitally.functions.generator import generated_string
 from lexitally.functions.payload import payload_text
 from lexitally.functions.render import console_line, message_line
-from lexitally.functions.text import normalized_words, whitespace_split
+from lexitally.functions.text import normalized_words, utf16_units, whitespace_split
 from lexitally.operators.dedup import first_copy_per_id, header_record_id, header_value
 from lexitally.operators.routing import MAIN, route_by_length
 from lexitally.operators.tokenize import explode_words
 from lexitally.sinks.text import printed
 from lexitally.sinks.topic import publish_stream, record_id_header, to_messages
 from lexitally.streaming.first_copies import first_copies_stream
-from lexitally.streaming.reduce import running_reduce_stream
+from lexitally.streaming.reduce import running_reduce_stream, windowed_reduce
 from lexitally.streaming.running import counted_stream, running_counts_stream
 from lexitally.streaming.runner import start
 from lexitally.streaming.totals import ChangeWriter, start_changes, start_word_totals
@@ -145,8 +145,8 @@ def feed_routed_word_count(
     """Route a feed's words and print all outputs; given ``path``, also store them split by route."""
     frame = routed_count_frame(feed)
     if path is None:
-        printed = frame.select("route", console_line().alias("rendered"))
-        return start(printed, checkpoint, sink="console", trigger=trigger)
+        lines = frame.select("route", console_line().alias("rendered"))
+        return start(lines, checkpoint, sink="console", trigger=trigger)
     shown = printed(frame, console_line())
     return start(shown, checkpoint, sink="parquet", path=path, trigger=trigger, partition_by=("route",))
 
@@ -178,6 +178,23 @@ def feed_window_word_count(
     return start(printed(frame, "rendered"), checkpoint, sink="parquet", path=path, trigger=trigger)
 
 
+def _longer_line(a: tuple, b: tuple) -> tuple:
+    """The longer of two lines ``(units, seq, value)``, or the earlier one if equally long."""
+    return max(a, b, key=lambda line: (line[0], -line[1]))
+
+
+def longest_line_frame(feed: DataFrame, size: str = "5 seconds", delay: str = FEED_DELAY) -> DataFrame:
+    """``window_start, window_end, feed, seq, value``: each feed's longest line per window, in UTF-16 units."""
+    lines = feed.select("feed", "recv_ts", utf16_units("value").cast("long").alias("units"), "seq", "value")
+    kept = windowed_reduce(lines, "recv_ts", size, ["feed"], ["units", "seq", "value"], _longer_line, delay)
+    return kept.drop("units")
+
+
+def feed_window_longest_line(feed: DataFrame, checkpoint: str, path: str, trigger: dict | None = None) -> StreamingQuery:
+    """Store the longest line of each feed per 5-second window once the window closes."""
+    return start(longest_line_frame(feed), checkpoint, sink="parquet", path=path, trigger=trigger)
+
+
 def live_feed_window_word_count(
     feed: DataFrame,
     checkpoint: str,

@@ -1,24 +1,21 @@
 """Running counts on a stream: one output row per occurrence, numbered 1, 2, 3, ...
 
-The totals live in Spark's state store and survive restarts through the checkpoint.
-Python stateful steps pay a fixed cost per group and per state access, far above the
-cost of counting, so the state is not kept per word: words are hashed into a fixed
-number of buckets, and each bucket's state holds the totals of all its words as
-arrays. Per micro-batch the stateful step runs once per touched bucket and merges the
-batch's counts into the bucket's totals with vectorized pandas operations.
-
-Before the state step each Arrow batch is counted per word, so a hot word arrives as a few
-rows, not one per occurrence. No watermark is involved: a restart on a host whose clock is
-behind counts every row. The state step emits ranges ``first..last`` of new counts, cut
-into chunks, and the chunks are expanded to rows in the JVM after a round-robin exchange.
+Each key's total is an entry of its own in Spark's state store. A micro-batch reads and writes
+only the entries of its own keys, so it takes as long after a year as on the first day, and a
+restart finds the totals in the checkpoint.
+
+Before the state step each Arrow batch is counted per key, so a hot word arrives as a few
+rows, not one per occurrence, and costs one read and one write. No watermark is involved: a
+restart on a host whose clock is behind counts every row. The state step emits ranges
+``first..last`` of new counts, cut into chunks, and the chunks are expanded to rows in the JVM
+after a round-robin exchange.
 
 Rows that should not be counted (side outputs of a routing) take the same single pass:
 they keep count 1 per occurrence and never enter the state.
 
-The number of buckets is part of the state's layout: keep it fixed for the life of a
-checkpoint. Choose it near the number of state partitions times a small factor; each
-bucket's arrays are rewritten when the bucket is touched, so more buckets mean smaller
-rewrites and more calls.
+Keys are hashed into a fixed number of groups, because Spark calls Python once per group. The
+number is part of the state's layout: keep it fixed for the life of a checkpoint, at a few
+times the number of state partitions.
 """
 
 from __future__ import annotations
@@ -29,11 +26,12 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.streaming import StatefulProcessor
+from pyspark.sql.types import StructType
 
 from lexitally.operators.counts import DEFAULT_CHUNK
 
-DEFAULT_BUCKETS = 256
+DEFAULT_BUCKETS = 64
 
 _FLAG = "_running"
 _BUCKET = "_bucket"
@@ -64,52 +62,35 @@ def _spans(first: np.ndarray, n: np.ndarray, chunk_size: int) -> tuple[np.ndarra
     return rows, starts, ends
 
 
-def _advancer(keys: Sequence[str], chunk_size: int):
-    keys = list(keys)
-
-    def advance(bucket: tuple, batches: Iterator[pd.DataFrame], state: GroupState):
-        pdf = pd.concat(list(batches), ignore_index=True)
-        # The input columns arrive in a fixed order; some state steps rename
-        # underscore-prefixed columns, so they are named by position here.
-        pdf.columns = [_BUCKET, *keys, _FLAG, "_n"]
-        counts = pdf.groupby([*keys, _FLAG], sort=False, dropna=False)["_n"].sum().reset_index()
-        outputs = []
-
-        running = counts[counts[_FLAG].astype(bool)]
-        if len(running):
-            if state.exists:
-                stored = state.get
-                index = pd.MultiIndex.from_arrays([list(a) for a in stored[:-1]], names=keys)
-                totals = pd.Series(np.asarray(stored[-1], dtype="int64"), index=index)
-            else:
-                totals = pd.Series([], dtype="int64", index=pd.MultiIndex.from_arrays([[]] * len(keys), names=keys))
-            batch_index = pd.MultiIndex.from_frame(running[keys])
-            added = running["_n"].to_numpy(dtype="int64")
-            before = totals.reindex(batch_index).fillna(0).to_numpy(dtype="int64")
-            after = pd.Series(before + added, index=batch_index)
-            merged = pd.concat([totals[~totals.index.isin(batch_index)], after])
-            state.update(
-                tuple(list(merged.index.get_level_values(i)) for i in range(len(keys)))
-                + (merged.to_numpy(dtype="int64").tolist(),)
-            )
-            rows, starts, ends = _spans(before + 1, added, chunk_size)
-            out = running[keys].iloc[rows].reset_index(drop=True)
-            out["_first"], out["_last"], out["_times"] = starts, ends, 1
-            outputs.append(out)
-
-        side = counts[~counts[_FLAG].astype(bool)]
-        if len(side):
-            n = side["_n"].to_numpy(dtype="int64")
-            rows, starts, ends = _spans(np.ones(len(n), dtype="int64"), n, chunk_size)
-            out = side[keys].iloc[rows].reset_index(drop=True)
-            out["_first"], out["_last"], out["_times"] = 1, 1, ends - starts + 1
-            outputs.append(out)
-
-        for out in outputs:
-            out["_bucket"] = bucket[0]
-            yield out[[_BUCKET, *keys, "_first", "_last", "_times"]]
-
-    return advance
+class _Counter(StatefulProcessor):
+    """Turns a group's new occurrences into ranges of counts; each key's total is a state entry of its own."""
+
+    def __init__(self, schema: StructType, chunk_size: int):
+        self.key_schema, self.chunk_size = schema, chunk_size
+
+    def init(self, handle) -> None:
+        self.totals = handle.getMapState("totals", self.key_schema, "total bigint")
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        names = self.key_schema.names
+        batch = pd.concat(list(rows), ignore_index=True)
+        # This step renames columns that begin with an underscore, so they are named by position.
+        batch.columns = [_BUCKET, *names, _FLAG, "_n"]
+        counts = batch.groupby([*names, _FLAG], sort=False, dropna=False)["_n"].sum().reset_index()
+        running, n = counts[_FLAG].to_numpy(dtype=bool), counts["_n"].to_numpy(dtype="int64")
+        before = np.zeros(len(counts), dtype="int64")
+        for i in np.flatnonzero(running):
+            word = tuple(counts[c].iat[i] for c in names)
+            stored = self.totals.getValue(word)
+            before[i] = stored[0] if stored else 0
+            self.totals.updateValue(word, (int(before[i] + n[i]),))
+        pieces, starts, ends = _spans(before + 1, n, self.chunk_size)
+        out = counts[names].iloc[pieces].reset_index(drop=True)
+        # Where nothing is counted, each occurrence has count 1.
+        counted = running[pieces]
+        out["_first"], out["_last"] = np.where(counted, starts, 1), np.where(counted, ends, 1)
+        out["_times"] = np.where(counted, 1, ends - starts + 1)
+        yield out
 
 
 def counted_stream(
@@ -131,12 +112,10 @@ def counted_stream(
     bucket = F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(int(buckets))).cast("int")
     flagged = df.select(bucket.alias(_BUCKET), *[F.col(k).cast("string") for k in keys], flag.alias(_FLAG))
     key_ddl = ", ".join(f"`{k}` string" for k in keys)
-    out_ddl = f"{_BUCKET} int, {key_ddl}, _first bigint, _last bigint, _times bigint"
+    out_ddl = f"{key_ddl}, _first bigint, _last bigint, _times bigint"
     partial = flagged.mapInPandas(_partial_counter(keys), f"{_BUCKET} int, {key_ddl}, {_FLAG} boolean, _n bigint")
-    state_ddl = ", ".join(f"`{k}` array<string>" for k in keys) + ", totals array<bigint>"
-    spans = partial.groupBy(_BUCKET).applyInPandasWithState(
-        _advancer(keys, chunk_size), out_ddl, state_ddl, "append", GroupStateTimeout.NoTimeout
-    )
+    counter = _Counter(StructType.fromDDL(key_ddl), chunk_size)
+    spans = partial.groupBy(_BUCKET).transformWithStateInPandas(counter, out_ddl, "append", "none")
     # The expansion is stateless, so its width follows the cluster's cores rather than
     # the state partitions fixed in the checkpoint.
     n = partitions or df.sparkSession.sparkContext.defaultParallelism

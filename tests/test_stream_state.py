@@ -8,7 +8,7 @@ import time
 import pandas as pd
 
 from lexitally.sources import read_line_feed
-from lexitally.streaming import AVAILABLE_NOW, jobs, live_windowed_counts, run_until_done, running_reduce_stream, start, stop_when_idle
+from lexitally.streaming import AVAILABLE_NOW, jobs, live_windowed_counts, run_until_done, running_reduce_stream, start, stop_when_idle, windowed_reduce
 from lexitally.streaming.windows import _ClockWindows
 
 FEED = "seq bigint, feed string, recv_ts timestamp, value string"
@@ -114,3 +114,37 @@ def test_no_count_is_lost_when_the_clock_steps_back():
         out += [r for frame in windows.handleExpiredTimer((0,), Clock(end), Clock(end)) for r in frame.itertuples(index=False, name=None)]
     assert sum(n for _, word, n in out if word == "a") == 7 and sum(n for _, word, n in out if word == "b") == 14
     assert len({r[:2] for r in out}) == len(out)
+
+
+def test_windowed_reduce_batch_and_stream(spark, tmp_path):
+    folder, out = str(tmp_path / "in"), str(tmp_path / "out")
+    rows = [(i, "ab"[i % 2], float(i % 13)) for i in range(60)]
+    for part in (rows[:30], rows[30:], [(60, "a", 99.0)]):
+        land(spark, folder, part)
+
+    def spread(a, b):
+        return min(a[0], b[0]), max(a[1], b[1])
+
+    expected = {}
+    for seq, feed, at in rows:
+        low, high = expected.get((at // 5 * 5, feed), (seq, seq))
+        expected[at // 5 * 5, feed] = min(low, seq), max(high, seq)
+
+    def reduced(frame):
+        return windowed_reduce(frame.selectExpr("feed", "recv_ts", "seq AS low", "seq AS high"), "recv_ts", "5 seconds", ["feed"], ["low", "high"], spread, "20 seconds")
+
+    def found(frame):
+        return {(r.window_start.timestamp() - 1704067200, r.feed): (r.low, r.high) for r in frame.collect()}
+
+    batch = found(reduced(spark.read.schema(FEED).parquet(folder)))
+    assert batch.pop((95.0, "a")) == (60, 60) and batch == expected
+    run_until_done(start(reduced(feed_stream(spark, folder)), str(tmp_path / "cp"), path=out, trigger=AVAILABLE_NOW))
+    assert found(spark.read.parquet(out)) == expected
+
+
+def test_text_feed_loses_its_carriage_returns(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "capture.txt").write_bytes(b"one\r\n\r\ntwo\r\r\nthree")
+    out = str(tmp_path / "out")
+    run_until_done(start(read_line_feed(spark, str(tmp_path / "in"), fmt="text"), str(tmp_path / "cp"), path=out, trigger=AVAILABLE_NOW))
+    assert sorted(r.value for r in spark.read.parquet(out).collect()) == ["", "one", "three", "two\r"]
