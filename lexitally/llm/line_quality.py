@@ -24,6 +24,8 @@ from lexitally.llm.words import hash_words, mixed, slices, text_bytes
 #: Labelled documents the field is trained on; more don't change the result noticeably.
 TRAINING_DOCUMENTS = 3000
 THRESHOLD = 0.7
+#: Text scored at a time; the features take some thirty times its size.
+SLICE_BYTES = 1 << 20
 
 _KINDS = np.zeros((256, 6), np.float32)
 _KINDS[ord("A") : ord("Z") + 1, 0] = 1
@@ -143,7 +145,7 @@ def text_scores(texts: pa.Array, emission: np.ndarray, transition: np.ndarray) -
 
 def _scorer(emission: np.ndarray, transition: np.ndarray):
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", SLICE_BYTES):
             scores = text_scores(batch.column("text"), emission, transition)
             columns = {name: batch.column(name) for name in batch.schema.names if name != "text"}
             yield pa.record_batch(columns | {"score": pa.array(scores)})
@@ -187,7 +189,11 @@ def score_quality(docs: DataFrame, model, id_col: str = "doc_id", text_col: str
 
 def keep_good(docs: DataFrame, model, text_col: str = "text", threshold: float = THRESHOLD) -> DataFrame:
     """The rows of ``docs``, with all their columns, that score at least ``threshold``."""
-    text = F.col(text_col).cast("string").alias("text")
-    scored = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), text)
-    schema = f"row {scored.schema['row'].dataType.simpleString()}, score double"
-    return scored.mapInArrow(_scorer(*model), schema).where(F.col("score") >= threshold).select("row.*")
+
+    @F.arrow_udf("double")
+    def score(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in columns:
+            parts = slices(iter([pa.record_batch({"text": texts})]), "text", SLICE_BYTES)
+            yield pa.array(np.concatenate([text_scores(part.column("text"), *model) for part in parts]))
+
+    return docs.where(score(F.col(text_col).cast("string")) >= threshold)
