@@ -34,6 +34,10 @@ JOBS = [
     (generator_jobs.generated_strings, sql.GENERATED_STRINGS_SQL),
     (text_jobs.custom_functions, sql.WORD_TOTALS_SQL),
     (text_jobs.ordered_running_word_counts, sql.ORDERED_RUNNING_WORD_COUNTS_SQL),
+    (text_jobs.distinct_file_word_totals, sql.DISTINCT_FILE_WORD_TOTALS_SQL),
+    (topic_jobs.topic_running_bytes, sql.TOPIC_RUNNING_BYTES_SQL),
+    (topic_jobs.topic_missing_ranges, sql.TOPIC_MISSING_RANGES_SQL),
+    (topic_jobs.topic_lateness_profile, sql.TOPIC_LATENESS_SQL),
 ]
 
 
