@@ -6,87 +6,129 @@ their shingles with a probability above 99%. The low bits of the minima rule out
 candidates; the rest are confirmed by the exact Jaccard similarity, and union-find joins
 them into groups, whose earliest line stays.
 
-Everything runs in Spark's own expressions. Shingles are made and reduced inside one stage:
-the partial minima of a line never cross the network.
+Shingles are hashed and reduced inside Arrow batches with NumPy: they never become rows. All
+grouping, joining and cutting of texts is done in Spark's own expressions.
 """
 
 from __future__ import annotations
 
-import random
-from functools import reduce
+from collections.abc import Iterator
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lexitally.llm.components import LOW_BITS, bucket_components, signature_estimate
+from lexitally.llm.components import bucket_components, signature_estimate
+from lexitally.llm.near_duplicates import packed_low_bits
 from lexitally.llm.staging import Staging, bound, lookup, with_smallest
+from lexitally.llm.words import long_lists, mixed, slices, text_bytes
 
 SHINGLE_CHARS = 10
 BANDS, ROWS = 10, 3
 #: The estimate from 30 minima has a standard deviation of 0.08; pairs this far below are ruled out.
 MARGIN = 0.3
-#: Lines are cut into pieces first, as finding a character takes time in proportion to its place.
-_PIECE = 128
 
-_draw = random.Random(11)
-_MASKS = [_draw.getrandbits(64) - (1 << 63) for _ in range(BANDS * ROWS)]
-
-
-def _pieces(line: Column) -> Column:
-    """Overlapping pieces that hold each shingle once."""
-    last = F.greatest(F.length(line) - SHINGLE_CHARS, F.lit(0))
-    return F.transform(
-        F.sequence(F.lit(0), F.floor(last / _PIECE).cast("int")),
-        lambda i: F.substring(line, i * _PIECE + 1, F.lit(_PIECE + SHINGLE_CHARS - 1)),
-    )
-
-
-def _places(piece: Column) -> Column:
-    return F.sequence(F.lit(1), F.greatest(F.length(piece) - SHINGLE_CHARS + 1, F.lit(1)))
-
-
-def _shingle(piece: Column, place: Column) -> Column:
-    return F.xxhash64(F.substring(piece, place, F.lit(SHINGLE_CHARS)))
-
-
-def line_shingles(line: Column) -> Column:
-    """The distinct shingle hashes of a line; a line of under ten characters is one shingle."""
-    each = F.transform(_pieces(line), lambda piece: F.transform(_places(piece), lambda place: _shingle(piece, place)))
-    return F.array_distinct(F.flatten(each))
+_MINIMA = BANDS * ROWS
+#: Bytes of lines hashed at a time.
+_SLICE = 1 << 20
+_draw = np.random.default_rng(11)
+_MASKS = _draw.integers(0, 1 << 63, _MINIMA, dtype=np.uint64) * np.uint64(2) + _draw.integers(0, 2, _MINIMA, dtype=np.uint64)
+_PLACES = _draw.integers(1, 1 << 63, SHINGLE_CHARS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+_BAND_FACTORS = _draw.integers(1, 1 << 63, (BANDS, ROWS), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+
+
+def _characters(lines: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """A number for each character of the column, and where each line's characters begin."""
+    data, offsets = text_bytes(lines)
+    leads = (data & 0xC0) != 0x80
+    starts = np.flatnonzero(leads)
+    value = data[starts].astype(np.uint64)
+    wide = np.flatnonzero(value >= 0xC0)
+    for more in range(1, 4):
+        at = starts[wide] + more
+        wide, at = wide[at < len(data)], at[at < len(data)]
+        wide, at = wide[~leads[at]], at[~leads[at]]
+        value[wide] = (value[wide] << np.uint64(8)) | data[at]
+    return value, np.searchsorted(starts, offsets)
+
+
+def line_shingles(lines: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The shingle hashes of non-empty lines, repeats included, and where each line's begin.
+
+    A line of under ten characters is one shingle.
+    """
+    value, first = _characters(lines)
+    padded = np.concatenate([mixed(value + np.uint64(1)), np.zeros(SHINGLE_CHARS, np.uint64)])
+    rolled = np.zeros(len(value), np.uint64)
+    for place, factor in enumerate(_PLACES):
+        rolled += padded[place : place + len(value)] * factor
+    length = np.diff(first)
+    counts = np.maximum(length - SHINGLE_CHARS + 1, 1)
+    begins = np.cumsum(counts) - counts
+    hashes = rolled[np.arange(counts.sum()) + np.repeat(first[:-1] - begins, counts)]
+    short = np.flatnonzero(length < SHINGLE_CHARS)
+    inside = np.arange(SHINGLE_CHARS) < length[short, None]
+    characters = padded[first[short, None] + np.arange(SHINGLE_CHARS)]
+    hashes[begins[short]] = (np.where(inside, characters, np.uint64(0)) * _PLACES).sum(axis=1, dtype=np.uint64)
+    return mixed(hashes), begins
+
+
+def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in slices(batches, "line", _SLICE):
+        hashes, begins = line_shingles(batch.column("line"))
+        least = np.stack([np.minimum.reduceat(hashes ^ mask, begins) for mask in _MASKS], axis=1)
+        keys = mixed((least.reshape(-1, BANDS, ROWS) * _BAND_FACTORS).sum(axis=2, dtype=np.uint64) + np.arange(BANDS, dtype=np.uint64))
+        low = np.zeros((len(least), -(-_MINIMA // 16) * 16), np.uint64)
+        low[:, :_MINIMA] = least
+        sketch = packed_low_bits(low.ravel()).reshape(len(least), -1)
+        yield pa.record_batch({"id": batch.column("id"), "keys": long_lists(keys), "sketch": long_lists(sketch)})
+
+
+def _distinct_shingles(lines: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Each line's distinct shingles, made different between lines by the row number, and their rows."""
+    hashes, begins = line_shingles(lines)
+    rows = np.repeat(np.arange(len(begins)), np.diff(np.append(begins, len(hashes))))
+    values, at = np.unique(mixed(hashes + rows.astype(np.uint64) * _PLACES[0]), return_index=True)
+    return values, rows[at]
+
+
+def _confirm(percent: int):
+    def confirmed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "line_a", _SLICE):
+            n = batch.num_rows
+            (a, rows_a), (b, rows_b) = (_distinct_shingles(batch.column(c)) for c in ("line_a", "line_b"))
+            _, at, _ = np.intersect1d(a, b, assume_unique=True, return_indices=True)
+            shared = np.bincount(rows_a[at], minlength=n)
+            union = np.bincount(rows_a, minlength=n) + np.bincount(rows_b, minlength=n) - shared
+            yield batch.select(["a", "b"]).filter(pa.array(100 * shared >= percent * union))
+
+    return confirmed
 
 
 def _confirmed(pairs: DataFrame, lines: DataFrame, percent: int) -> DataFrame:
     texts = lookup(pairs, lines.select(F.col("id").alias("b"), F.col("line").alias("line_b")), "b", "a")
-    texts = texts.join(lines.select(F.col("id").alias("a"), F.col("line").alias("line_a")), "a")
-    sets = texts.select("a", "b", line_shingles(F.col("line_a")).alias("set_a"), line_shingles(F.col("line_b")).alias("set_b"))
-    counted = sets.select("a", "b", F.size(F.array_intersect("set_a", "set_b")).alias("shared"), (F.size("set_a") + F.size("set_b")).alias("total"))
-    return counted.where(100 * F.col("shared") >= percent * (F.col("total") - F.col("shared"))).select("a", "b")
+    texts = lookup(texts, lines.select(F.col("id").alias("a"), F.col("line").alias("line_a")), "a", "b")
+    return texts.select("a", "b", "line_a", "line_b").mapInArrow(_confirm(percent), "a long, b long")
 
 
 def line_groups(lines: DataFrame, staging: Staging, percent: int = 75) -> DataFrame:
-    """``(id, group)`` for distinct lines ``(id, line)`` that are near another of smaller id."""
-    pieces = lines.select("id", F.explode(_pieces(F.col("line"))).alias("piece"))
-    places = pieces.select("id", "piece", F.explode(_places(F.col("piece"))).alias("place"))
-    hashed = places.select("id", _shingle(F.col("piece"), F.col("place")).alias("hash"))
-    minima = hashed.groupBy("id").agg(*[F.min(F.col("hash").bitwiseXOR(F.lit(m))).alias(f"m{i}") for i, m in enumerate(_MASKS)])
-    keys = [F.xxhash64(F.lit(b), *[f"m{b * ROWS + r}" for r in range(ROWS)]) for b in range(BANDS)]
-    low = lambda i: F.shiftleft(F.col(f"m{i}").bitwiseAND(F.lit(15)), LOW_BITS * (i % 16))
-    packed = [reduce(Column.bitwiseOR, map(low, range(at, min(at + 16, len(_MASKS))))) for at in range(0, len(_MASKS), 16)]
-    signatures = staging.save(minima.select("id", F.array(*keys).alias("keys"), F.array(*packed).alias("sketch")))
+    """``(id, group)`` for distinct non-empty lines ``(id, line)`` that are near another of smaller id."""
+    signatures = staging.save(lines.mapInArrow(_sign, "id long, keys array<long>, sketch array<long>"))
     banded = signatures.select("id", F.explode("keys").alias("bucket"))
     shared = staging.save(with_smallest(banded, ["bucket"], "id").where("members > 1").drop("members"))
     met = shared.select("id").distinct()
     texts = staging.save(lines.join(met, "id"))
     sketches = staging.save(signatures.select("id", "sketch").join(met, "id"))
 
-    likely = signature_estimate("sketch_a", "sketch_b", len(_MASKS)) >= percent / 100 - MARGIN
+    likely = signature_estimate("sketch_a", "sketch_b", _MINIMA) >= percent / 100 - MARGIN
     pairs = shared.where("id <> smallest").select(F.col("id").alias("a"), F.col("smallest").alias("b")).distinct()
 
     def confirmed(pairs: DataFrame) -> DataFrame:
         sketched = lookup(pairs, sketches.toDF("b", "sketch_b"), "b", "a").join(sketches.toDF("a", "sketch_a"), "a")
         return staging.save(_confirmed(staging.save(sketched.where(likely).select("a", "b")), texts, percent))
 
-    component = bucket_components(shared, confirmed(staging.save(pairs)), sketches, likely, confirmed, staging)
+    component = bucket_components(shared, confirmed(staging.save(pairs)), sketches, _MINIMA, confirmed, staging)
     return component.toDF("id", "group")
 
 
@@ -105,7 +147,7 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     lines = docs.where(F.col(id_col).isNotNull()).select(*[c.alias(n) for n, c in place.items()], F.posexplode(F.split(text, "\n")).alias("_no", "line"))
     lines = lines.where(F.length("line") > 0).withColumn("id", F.xxhash64("line"))
     found = staging.save(lines.select("_id", "_crc", "_no", "id"))
-    distinct = lines.select("id", "line").dropDuplicates(["id"])
+    distinct = staging.save(lines.select("id", "line").dropDuplicates(["id"]))
     groups = line_groups(distinct, staging, percent)
 
     grouped = lookup(found, groups, "id", "_id", "left").withColumn("group", F.coalesce("group", "id"))

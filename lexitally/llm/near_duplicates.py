@@ -7,9 +7,10 @@ similarity of two documents by counting bits, corrected for chance collisions. P
 the estimate can't rule out are compared on their full shingle sets, and union-find turns
 the confirmed links into components.
 
-Work per bucket stays linear: documents with equal sets count once; each document is first
-compared with one bucket-mate, the smallest of the bucket it shares most bands with. Only
-documents of one bucket that are still apart after that are compared pair by pair.
+Work stays linear in the members of a bucket: documents with equal sets count once; each
+document is first compared with one bucket-mate, the smallest of the bucket it shares most
+bands with. Documents that are still apart after that are compared with a bounded number of
+others, and meet again under longer keys if their bucket holds more.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 
 from lexitally.llm.components import LOW_BITS, bucket_components, signature_estimate
 from lexitally.llm.staging import Staging, lookup, with_smallest
-from lexitally.llm.words import hash_words, mixed, slices
+from lexitally.llm.words import hash_words, long_lists, mixed, slices
 
 SHINGLE_WORDS = 5
 BANDS, ROWS = 32, 4
@@ -93,17 +94,12 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 "n_shingles": pa.array(counts),
                 "set_a": pa.array(keys[:, 0].view(np.int64)),
                 "set_b": pa.array(keys[:, 1].view(np.int64)),
-                "bands": _lists(bands),
-                "low": _lists(low),
+                "bands": long_lists(bands),
+                "low": long_lists(low),
             }
         )
 
 
-def _lists(matrix: np.ndarray) -> pa.Array:
-    offsets = np.arange(len(matrix) + 1, dtype=np.int32) * np.int32(matrix.shape[1])
-    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(matrix.ravel().view(np.int64)))
-
-
 def _confirm(percent: int):
     def confirmed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text_a"):
@@ -159,10 +155,9 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
         .select(F.col("id").alias("a"), (-F.col("best.against")).alias("b"))
     )
     links = _confirmed(staging.save(nearest), firsts, texts, percent, staging)
-    likely = signature_estimate("sketch_a", "sketch_b", _MINIMA) >= percent / 100 - MARGIN
     compared = firsts.select("id", F.col("low").alias("sketch"))
     confirmed = lambda pairs: _confirmed(pairs, firsts, texts, percent, staging)
-    component = bucket_components(shared, links, compared, likely, confirmed, staging)
+    component = bucket_components(shared, links, compared, _MINIMA, confirmed, staging)
 
     placed = lookup(classes, component.toDF("smallest", "component"), "smallest", "id", "left")
     placed = placed.select("id", "set_a", "set_b", F.coalesce("component", "smallest").alias("component_id"))

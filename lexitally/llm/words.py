@@ -109,3 +109,9 @@ def slices(batches: Iterator[pa.RecordBatch], column: str, max_bytes: int = 1 <<
             upto = max(int(np.searchsorted(offsets, offsets[at] + max_bytes, "right")) - 1, at + 1)
             yield batch.slice(at, upto - at)
             at = upto
+
+
+def long_lists(matrix: np.ndarray) -> pa.Array:
+    """The rows of an unsigned 64-bit matrix as a column of lists of longs."""
+    offsets = np.arange(len(matrix) + 1, dtype=np.int32) * np.int32(matrix.shape[1])
+    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(matrix.ravel().view(np.int64)))

@@ -78,3 +78,12 @@ def test_links_with_a_low_estimate(spark):
         rows += [(2 * n, " ".join(words[:74])), (2 * n + 1, " ".join(words[:64] + words[74:]))]
     got = near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert {r.doc_id: r.component_id for r in got} == {i: i - i % 2 for i, _ in rows}
+
+
+def test_large_bucket_of_apart_texts(spark):
+    # Invented words; 300 texts of one family share much of their wording, and most are no near-duplicates of each other.
+    rng = random.Random(8)
+    base = [f"w{i}" for i in range(160)]
+    rows = [(i, edited(rng, base, rng.choice([1, 2, 5, 6, 7, 8]))) for i in range(300)]
+    got, want = found(near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string"))), expected(rows)
+    assert sum(got[i] == want[i] for i in want) >= 0.99 * len(want)
