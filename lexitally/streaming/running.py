@@ -1,8 +1,9 @@
 """Running counts on a stream: one output row per occurrence, numbered 1, 2, 3, ...
 
-Each key's total is an entry of its own in Spark's state store. A micro-batch reads and writes
-only the entries of its own keys, so it takes as long after a year as on the first day, and a
-restart finds the totals in the checkpoint.
+Totals are kept in Spark's state store, a few hundred keys to an entry, because reading or
+writing an entry costs far more than the keys in it. Entries are split as keys are added, so
+they stay small; a micro-batch reads and writes only the entries of its own keys, and a restart
+finds the totals in the checkpoint.
 
 Before the state step each Arrow batch is counted per key, so a hot word arrives as a few
 rows, not one per occurrence, and costs one read and one write. No watermark is involved: a
@@ -20,18 +21,22 @@ times the number of state partitions.
 
 from __future__ import annotations
 
+import json
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
+from zlib import crc32
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor
-from pyspark.sql.types import StructType
 
 from lexitally.operators.counts import DEFAULT_CHUNK
 
 DEFAULT_BUCKETS = 64
+#: Keys in an entry of the state store, on average at most.
+ENTRY_KEYS = 500
 
 _FLAG = "_running"
 _BUCKET = "_bucket"
@@ -63,27 +68,71 @@ def _spans(first: np.ndarray, n: np.ndarray, chunk_size: int) -> tuple[np.ndarra
 
 
 class _Counter(StatefulProcessor):
-    """Turns a group's new occurrences into ranges of counts; each key's total is a state entry of its own."""
+    """Turns a group's new occurrences into ranges of counts.
 
-    def __init__(self, schema: StructType, chunk_size: int):
-        self.key_schema, self.chunk_size = schema, chunk_size
+    A key's total is in the entry that a hash of the key, modulo the number of entries, names. The
+    number of entries doubles when they get too full.
+    """
+
+    def __init__(self, names: Sequence[str], chunk_size: int):
+        self.names, self.chunk_size = list(names), chunk_size
 
     def init(self, handle) -> None:
-        self.totals = handle.getMapState("totals", self.key_schema, "total bigint")
+        self.entries = handle.getMapState("entries", "entry bigint", "totals string")
+        self.size = handle.getValueState("size", "keys bigint, entries bigint")
+
+    def _read(self, entry: int) -> dict[tuple, int]:
+        stored = self.entries.getValue((entry,))
+        return {tuple(key): total for *key, total in json.loads(stored[0])} if stored else {}
+
+    def _write(self, entry: int, totals: dict[tuple, int]) -> None:
+        rows = [[*key, total] for key, total in totals.items()]
+        self.entries.updateValue((entry,), (json.dumps(rows, ensure_ascii=False),))
+
+    def _split(self, entries: int, more: int) -> None:
+        """Deal the keys of ``entries`` entries to ``more``, a multiple, one old entry at a time."""
+        for entry in range(entries):
+            parts = defaultdict(dict, {entry: {}})
+            for key, total in self._read(entry).items():
+                parts[_place(key) % more][key] = total
+            for part, totals in parts.items():
+                self._write(part, totals)
+
+    def _add(self, keys: list[tuple], n: list[int]) -> list[int]:
+        """Add ``n`` to the totals of distinct ``keys``; returns the totals before."""
+        stored, entries = self.size.get() or (0, 1)
+        more = entries
+        while more * ENTRY_KEYS < stored + len(keys):
+            more *= 2
+        if stored and more > entries:
+            self._split(entries, more)
+        members = defaultdict(list)
+        for i, key in enumerate(keys):
+            members[_place(key) % more].append(i)
+        before = [0] * len(keys)
+        for entry, rows in members.items():
+            totals = self._read(entry)
+            stored -= len(totals)
+            for i in rows:
+                before[i] = totals.get(keys[i], 0)
+                totals[keys[i]] = before[i] + n[i]
+            stored += len(totals)
+            self._write(entry, totals)
+        self.size.update((stored, more))
+        return before
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        names = self.key_schema.names
+        names = self.names
         batch = pd.concat(list(rows), ignore_index=True)
         # This step renames columns that begin with an underscore, so they are named by position.
         batch.columns = [_BUCKET, *names, _FLAG, "_n"]
         counts = batch.groupby([*names, _FLAG], sort=False, dropna=False)["_n"].sum().reset_index()
         running, n = counts[_FLAG].to_numpy(dtype=bool), counts["_n"].to_numpy(dtype="int64")
         before = np.zeros(len(counts), dtype="int64")
-        for i in np.flatnonzero(running):
-            word = tuple(counts[c].iat[i] for c in names)
-            stored = self.totals.getValue(word)
-            before[i] = stored[0] if stored else 0
-            self.totals.updateValue(word, (int(before[i] + n[i]),))
+        if running.any():
+            counted = counts.loc[running, names].astype(object)
+            keys = counted.where(counted.notna(), None).itertuples(index=False, name=None)
+            before[running] = self._add(list(keys), n[running].tolist())
         pieces, starts, ends = _spans(before + 1, n, self.chunk_size)
         out = counts[names].iloc[pieces].reset_index(drop=True)
         # Where nothing is counted, each occurrence has count 1.
@@ -93,6 +142,10 @@ class _Counter(StatefulProcessor):
         yield out
 
 
+def _place(key: tuple) -> int:
+    return crc32("\0".join(map(str, key)).encode())
+
+
 def counted_stream(
     df: DataFrame,
     keys: Sequence[str] = ("word",),
@@ -114,7 +167,7 @@ def counted_stream(
     key_ddl = ", ".join(f"`{k}` string" for k in keys)
     out_ddl = f"{key_ddl}, _first bigint, _last bigint, _times bigint"
     partial = flagged.mapInPandas(_partial_counter(keys), f"{_BUCKET} int, {key_ddl}, {_FLAG} boolean, _n bigint")
-    counter = _Counter(StructType.fromDDL(key_ddl), chunk_size)
+    counter = _Counter(keys, chunk_size)
     spans = partial.groupBy(_BUCKET).transformWithStateInPandas(counter, out_ddl, "append", "none")
     # The expansion is stateless, so its width follows the cluster's cores rather than
     # the state partitions fixed in the checkpoint.
