@@ -8,9 +8,10 @@ component's width, and no node's neighbours are gathered in one place.
 
 from __future__ import annotations
 
-import random
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,11 +19,10 @@ from lexitally.llm.staging import Staging, lookup, with_smallest
 
 #: Bits kept of each minimum in a packed MinHash signature; 16 minima fill a long.
 LOW_BITS = 4
-#: Members of its bucket that one member is compared with in a round.
-MATES = 32
-#: Minima in each key of the later rounds, and keys per member. At a similarity of 0.75, two members
-#: share one of 48 keys of eight minima in 99.7% of cases.
-KEY_LENGTHS, FRESH_KEYS = (8, 14), 48
+#: Pairs of a bucket with more members than this are weighed in blocks and not one by one.
+SMALL = 32
+#: Members in a block. Two blocks are compared at a time, which bounds a task's memory.
+BLOCK = 512
 
 
 def signature_estimate(a: str, b: str, minima: int) -> Column:
@@ -69,42 +69,104 @@ def connected_components(links: DataFrame, staging: Staging) -> DataFrame:
     return links.select("node", F.col("other").alias("component"))
 
 
-def _mates(members: DataFrame) -> DataFrame:
-    """Each bucket that holds several components, with its largest one and up to ``MATES`` members.
-
-    A bucket of at most ``MATES`` members lists them all; a larger one lists one member for
-    each remainder of a hash, so the lists combine before the shuffle and stay short.
-    """
+def _mixed(members: DataFrame) -> DataFrame:
+    """Buckets that hold several components: their largest one, their members and those outside it."""
     parts = members.groupBy("bucket", "component").agg(F.count(F.lit(1)).alias("size"))
-    mixed = (
-        parts.groupBy("bucket")
-        .agg(F.max(F.struct("size", "component")).alias("top"), F.count(F.lit(1)).alias("parts"), F.sum("size").alias("size"))
-        .where("parts > 1")
-        .select("bucket", F.col("top.component").alias("largest"), "size")
-    )
-    order = F.xxhash64("bucket", "id")
-    place = F.when(F.col("size") <= MATES, F.col("id")).otherwise(F.pmod(order, F.lit(MATES)))
-    chosen = (
-        lookup(members, mixed, "bucket", "id")
-        .groupBy("bucket", "largest", "size", place.alias("place"))
-        .agg(F.min(F.struct(order.alias("order"), "id", "component")).alias("mate"))
-    )
-    return chosen.groupBy("bucket", "largest", "size").agg(F.collect_list(F.struct("mate.id", "mate.component")).alias("mates"))
+    top = F.max(F.struct("size", "component")).alias("top")
+    mixed = parts.groupBy("bucket").agg(top, F.count(F.lit(1)).alias("parts"), F.sum("size").alias("size")).where("parts > 1")
+    return mixed.select("bucket", F.col("top.component").alias("largest"), "size", (F.col("size") - F.col("top.size")).alias("apart"))
+
+
+def _pairs_of_small(members: DataFrame) -> DataFrame:
+    """All pairs ``(a, b)`` of different components in buckets of at most ``SMALL`` members."""
+    small = members.where(F.col("size") <= SMALL)
+    mates = small.groupBy("bucket").agg(F.collect_list(F.struct("id", "component")).alias("mates"))
+    apart = small.where("component <> largest").join(mates, "bucket")
+    each = apart.select("id", "component", F.explode("mates").alias("mate")).where("component <> mate.component")
+    return each.select(F.greatest("id", "mate.id").alias("a"), F.least("id", "mate.id").alias("b"))
+
+
+class _Block:
+    """Members of a bucket as arrays."""
+
+    def __init__(self, members: pa.StructArray):
+        self.id, self.component = (members.field(c).to_numpy(zero_copy_only=False) for c in ("id", "component"))
+        self.sketch = members.field("sketch").flatten().to_numpy().view(np.uint64).reshape(len(members), -1)
+
+    def estimates(self, sketch: np.ndarray, minima: int) -> np.ndarray:
+        """``signature_estimate`` of each member against one sketch."""
+        differ = self.sketch ^ sketch
+        differ |= differ >> np.uint64(1)
+        differ |= differ >> np.uint64(2)
+        unequal = np.bitwise_count(differ & np.uint64(0x1111111111111111)).sum(axis=1, dtype=np.int64)
+        chance = 1 / 2**LOW_BITS
+        return (1 - unequal / minima - chance) / (1 - chance)
+
+
+def _pair_batch(a: list, b: list) -> pa.RecordBatch:
+    a, b = (np.concatenate([np.zeros(0, np.int64), *ids]) for ids in (a, b))
+    return pa.record_batch({"a": pa.array(np.maximum(a, b)), "b": pa.array(np.minimum(a, b))})
+
+
+def _tree(block: _Block, minima: int, least: float) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs of a spanning tree that joins the components of a block by their most similar members."""
+    n = len(block.id)
+    reached, by, outside, at = np.full(n, -np.inf), np.zeros(n, np.int64), np.ones(n, bool), 0
+    pairs = []
+    for _ in range(n - 1):
+        outside[at] = False
+        similar = block.estimates(block.sketch[at], minima)
+        similar[block.component == block.component[at]] = np.inf
+        nearer = similar > reached
+        reached[nearer], by[nearer] = similar[nearer], at
+        at = int(np.argmax(np.where(outside, reached, -np.inf)))
+        if least <= reached[at] < np.inf:
+            pairs.append((at, by[at]))
+    a, b = np.array(pairs, np.int64).reshape(-1, 2).T
+    return block.id[a], block.id[b]
+
+
+def _trees(members: DataFrame, minima: int, least: float) -> DataFrame:
+    """Pairs ``(a, b)`` that probably connect what belongs together in large buckets: at most one per member."""
+
+    def connect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.column("members"):
+                a, b = _tree(_Block(row.values), minima, least)
+                yield _pair_batch([a], [b])
+
+    block = F.pmod(F.xxhash64("bucket", "id"), F.ceil(F.col("size") / BLOCK))
+    blocks = members.groupBy("bucket", block.alias("block")).agg(F.collect_list(F.struct("id", "component", "sketch")).alias("members"))
+    return blocks.select("members").mapInArrow(connect, "a long, b long")
+
+
+def _all_pairs(members: DataFrame, minima: int, least: float) -> DataFrame:
+    """Every pair ``(a, b)`` of different components in large buckets whose estimate is at least ``least``.
+
+    The members outside the largest component, in blocks, meet all members, in blocks. Each
+    two blocks are a row of their own, so that a very large bucket is spread over many tasks.
+    """
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for ours, theirs in zip(batch.column("ours"), batch.column("theirs")):
+                ours, theirs = _Block(ours.values), _Block(theirs.values)
+                a, b = [], []
+                for i, sketch in enumerate(ours.sketch):
+                    likely = (theirs.estimates(sketch, minima) >= least) & (theirs.component != ours.component[i])
+                    b.append(theirs.id[likely])
+                    a.append(np.full(len(b[-1]), ours.id[i]))
+                yield _pair_batch(a, b)
 
+    def blocks(rows: DataFrame, name: str, mine: str, count: Column, other: str, others: Column) -> DataFrame:
+        block = F.pmod(F.xxhash64("bucket", "id"), count)
+        packed = rows.groupBy("bucket", block.alias(mine), others.alias("_others")).agg(F.collect_list(F.struct("id", "component", "sketch")).alias(name))
+        return packed.select("bucket", mine, F.explode(F.sequence(F.lit(0).cast("long"), F.col("_others") - 1)).alias(other), name)
 
-def _longer_keys(sketches: DataFrame, minima: int, length: int) -> DataFrame:
-    """``(id, bucket)`` under fresh keys, each made of the low bits of ``length`` random minima."""
-    draw = random.Random(length)
-    masks = []
-    for _ in range(FRESH_KEYS):
-        words = [0] * -(-minima // 16)
-        for i in draw.sample(range(minima), length):
-            words[i // 16] |= 15 << LOW_BITS * (i % 16)
-        masks.append([w - (1 << 64) if w >> 63 else w for w in words])
-    masked = lambda mask, key: F.xxhash64(key, F.zip_with("sketch", mask, lambda bits, chosen: bits.bitwiseAND(chosen)))
-    keys = F.transform(F.from_json(F.lit(str(masks)), "array<array<bigint>>"), masked)
-    banded = sketches.select("id", F.explode(keys).alias("bucket"))
-    return with_smallest(banded, ["bucket"], "id").where("members > 1").select("id", "bucket")
+    ours, all_ = F.ceil(F.col("apart") / BLOCK), F.ceil(F.col("size") / BLOCK)
+    left = blocks(members.where("component <> largest"), "ours", "i", ours, "j", all_)
+    right = blocks(members, "theirs", "j", all_, "i", ours)
+    return left.join(right, ["bucket", "i", "j"]).select("ours", "theirs").mapInArrow(compare, "a long, b long")
 
 
 def bucket_components(
@@ -112,6 +174,7 @@ def bucket_components(
     links: DataFrame,
     sketches: DataFrame,
     minima: int,
+    least: float,
     confirmed: Callable[[DataFrame], DataFrame],
     staging: Staging,
 ) -> DataFrame:
@@ -119,27 +182,27 @@ def bucket_components(
 
     ``shared(id, bucket)`` holds the members of buckets, ``links(a, b)`` the links known so
     far, ``sketches(id, sketch)`` the packed low bits of ``minima`` minima; ``confirmed``
-    keeps the true links of a table of pairs and stages them.
+    keeps the true links of a table of pairs and stages them. Pairs whose estimated similarity is
+    below ``least`` are taken as not linked.
 
-    Members that the known links leave outside their bucket's largest component are compared
-    with up to ``MATES`` others of the bucket, which are all of them in a small bucket.
-    Members of larger buckets that still hold several components then meet again under
-    fresh, longer keys, which only closer members share. So the work grows with the number of
-    members and not with its square.
+    No other pair of a bucket is left out, unless its members are known to be connected. To keep
+    these many, the members of a large bucket are first connected by a tree of their most similar
+    pairs. Only what is still apart then is compared with the whole bucket.
     """
     component = connected_components(links, staging)
-    for length in (*KEY_LENGTHS, None):
+    for last in (False, True):
         members = lookup(shared.select("id", "bucket"), component.toDF("id", "component"), "id", "bucket", "left")
         members = staging.save(members.withColumn("component", F.coalesce("component", "id")))
-        mates = staging.save(_mates(members))
-        apart = lookup(members, mates, "bucket", "id").where("component <> largest")
-        each = apart.select("id", "component", F.explode("mates").alias("mate")).where("component <> mate.component")
-        pairs = each.select(F.greatest("id", "mate.id").alias("a"), F.least("id", "mate.id").alias("b")).distinct()
-        more = confirmed(staging.save(pairs))
+        members = staging.save(lookup(members, _mixed(members), "bucket", "id"))
+        large = staging.save(lookup(members.where(F.col("size") > SMALL), sketches, "id", "bucket"))
+        if last:
+            pairs = _all_pairs(large, minima, least)
+        else:
+            pairs = _pairs_of_small(members).union(_trees(large, minima, least))
+        more = confirmed(staging.save(pairs.distinct()))
         if not more.isEmpty():
             component = connected_components(component.toDF("a", "b").union(more), staging)
-        wide = mates.where(F.col("size") > MATES).select("bucket")
-        if length is None or wide.isEmpty():
-            return component
-        again = lookup(members, wide, "bucket", "id").select("id").distinct()
-        shared = staging.save(_longer_keys(sketches.join(again, "id"), minima, length))
+        if large.isEmpty():
+            break
+        shared = large
+    return component

@@ -121,14 +121,15 @@ def line_groups(lines: DataFrame, staging: Staging, percent: int = 75) -> DataFr
     texts = staging.save(lines.join(met, "id"))
     sketches = staging.save(signatures.select("id", "sketch").join(met, "id"))
 
-    likely = signature_estimate("sketch_a", "sketch_b", _MINIMA) >= percent / 100 - MARGIN
+    least = percent / 100 - MARGIN
+    likely = signature_estimate("sketch_a", "sketch_b", _MINIMA) >= least
     pairs = shared.where("id <> smallest").select(F.col("id").alias("a"), F.col("smallest").alias("b")).distinct()
 
     def confirmed(pairs: DataFrame) -> DataFrame:
         sketched = lookup(pairs, sketches.toDF("b", "sketch_b"), "b", "a").join(sketches.toDF("a", "sketch_a"), "a")
         return staging.save(_confirmed(staging.save(sketched.where(likely).select("a", "b")), texts, percent))
 
-    component = bucket_components(shared, confirmed(staging.save(pairs)), sketches, _MINIMA, confirmed, staging)
+    component = bucket_components(shared, confirmed(staging.save(pairs)), sketches, _MINIMA, least, confirmed, staging)
     return component.toDF("id", "group")
 
 

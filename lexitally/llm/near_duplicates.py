@@ -7,10 +7,10 @@ similarity of two documents by counting bits, corrected for chance collisions. P
 the estimate can't rule out are compared on their full shingle sets, and union-find turns
 the confirmed links into components.
 
-Work stays linear in the members of a bucket: documents with equal sets count once; each
+Few pairs need their texts: documents with equal sets count once; each
 document is first compared with one bucket-mate, the smallest of the bucket it shares most
-bands with. Documents that are still apart after that are compared with a bounded number of
-others, and meet again under longer keys if their bucket holds more.
+bands with. Documents that are still apart after that are compared with all of their bucket, in
+blocks of signatures if it is large.
 """
 
 from __future__ import annotations
@@ -157,7 +157,7 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     links = _confirmed(staging.save(nearest), firsts, texts, percent, staging)
     compared = firsts.select("id", F.col("low").alias("sketch"))
     confirmed = lambda pairs: _confirmed(pairs, firsts, texts, percent, staging)
-    component = bucket_components(shared, links, compared, _MINIMA, confirmed, staging)
+    component = bucket_components(shared, links, compared, _MINIMA, percent / 100 - MARGIN, confirmed, staging)
 
     placed = lookup(classes, component.toDF("smallest", "component"), "smallest", "id", "left")
     placed = placed.select("id", "set_a", "set_b", F.coalesce("component", "smallest").alias("component_id"))
