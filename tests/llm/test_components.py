@@ -8,7 +8,7 @@ from lexitally.llm.near_duplicates import packed_low_bits
 from lexitally.llm.staging import Staging
 
 
-@pytest.mark.parametrize("minima, equal", [(128, 97)])
+@pytest.mark.parametrize("minima, equal", [(128, 97), (30, 23)])
 def test_every_link_of_a_large_bucket_is_found(spark, minima, equal):
     # Made-up signatures: one bucket of 4000 members, each linked with one other that has three quarters of its minima.
     rng = np.random.default_rng(3)
