@@ -22,7 +22,7 @@ from urllib.parse import quote
 import pyarrow as pa
 from pyarrow import fs
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lexitally.llm.staging import with_smallest
@@ -106,6 +106,24 @@ def _promote(folder: str):
     return promote
 
 
+def _ordered_records(pages: DataFrame, id_col: str, url_col: str, html_col: str) -> DataFrame:
+    """The pages in ranges of their ids, each with the page it refers to, if any."""
+    html = F.coalesce(F.col(html_col).cast("string"), F.lit(""))
+    rows = pages.select(F.col(id_col).cast("long").alias("page_id"), F.col(url_col).cast("string").alias("url"), html.alias("html"))
+    rows = rows.withColumns({"size": F.octet_length("html").cast("long"), "digest": F.sha1(F.col("html").cast("binary"))})
+    # Revisits are found by ids and digests alone and meet their pages in the order they are written in,
+    # so that the pages themselves are shuffled only once.
+    shared = rows.where((F.col("size") >= LEAST_REVISIT_BYTES) & F.col("page_id").isNotNull())
+    placed = with_smallest(shared.select("page_id", "digest", (-F.col("page_id")).alias("order")), ["digest"], "order")
+    revisits = placed.where("smallest <> order").select("page_id", "digest", (-F.col("smallest")).alias("refers_to"))
+    both = rows.withColumn("is_page", F.lit(True)).unionByName(revisits.withColumn("is_page", F.lit(False)), allowMissingColumns=True)
+    refers_to = F.max("refers_to").over(Window.partitionBy("page_id", "digest"))
+    records = both.repartitionByRange("page_id", "digest").withColumn("refers_to", refers_to).where("is_page")
+    return records.sortWithinPartitions("page_id", "digest", "url").select(
+        "page_id", "url", F.when(F.col("refers_to").isNull(), F.col("html")).alias("html"), "size", "digest", "refers_to"
+    )
+
+
 def write_warc(
     pages: DataFrame, folder: str, id_col: str = "page_id", url_col: str = "url", html_col: str = "html",
     roll_bytes: int = ROLL_BYTES, date: str = "1970-01-01T00:00:00Z",
@@ -121,17 +139,7 @@ def write_warc(
     spark = pages.sparkSession
     store, root = _folder(folder)
     store.create_dir(f"{root}/_temporary", recursive=True)
-    html = F.coalesce(F.col(html_col).cast("string"), F.lit(""))
-    rows = pages.select(F.col(id_col).cast("long").alias("page_id"), F.col(url_col).cast("string").alias("url"), html.alias("html"))
-    rows = rows.withColumns({"size": F.octet_length("html").cast("long"), "digest": F.sha1(F.col("html").cast("binary"))})
-    shared = (F.col("size") >= LEAST_REVISIT_BYTES) & F.col("page_id").isNotNull()
-    rows = rows.withColumns({"same": F.when(shared, F.col("digest")), "order": -F.col("page_id")})
-    placed = with_smallest(rows, ["same"], "order")
-    refers_to = F.when(shared & (F.col("smallest") != F.col("order")), -F.col("smallest"))
-    records = placed.select(
-        "page_id", "url", F.when(refers_to.isNull(), F.col("html")).alias("html"), "size", "digest", refers_to.alias("refers_to")
-    )
-    ordered = records.repartitionByRange("page_id", "digest").sortWithinPartitions("page_id", "digest", "url")
+    ordered = _ordered_records(pages, id_col, url_col, html_col)
     ordered.mapInArrow(_shard_writer(folder, roll_bytes, date), _MANIFEST).write.parquet(f"{folder}/_written")
     written = spark.read.schema(_MANIFEST).parquet(f"{folder}/_written")
     written.mapInArrow(_promote(folder), _MANIFEST).drop("temporary").write.parquet(f"{folder}/manifest")

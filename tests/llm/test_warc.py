@@ -3,9 +3,10 @@
 import glob
 import gzip
 import hashlib
+import re
 
 from lexitally.llm.staging import work_dir
-from lexitally.llm.warc import read_warc, write_warc
+from lexitally.llm.warc import _ordered_records, read_warc, write_warc
 
 
 def test_round_trip(spark):
@@ -39,3 +40,14 @@ def test_empty_table(spark):
     folder = work_dir(spark, "archives")
     df = spark.createDataFrame([], "page_id long, url string, html string")
     assert write_warc(df, folder).count() == 0 and read_warc(spark, folder).count() == 0
+
+
+def test_pages_are_shuffled_once(spark, capsys):
+    df = spark.createDataFrame([(1, "u", "x" * 1000), (2, "u", "x" * 1000)], "page_id long, url string, html string")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        _ordered_records(df, "page_id", "url", "html").explain("formatted")
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", capsys.readouterr().out)
+    assert len(shuffled) > 1 and sum("html" in columns for columns in shuffled) == 1
