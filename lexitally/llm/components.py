@@ -23,6 +23,8 @@ LOW_BITS = 4
 SMALL = 32
 #: Members in a block. Two blocks are compared at a time, which bounds a task's memory.
 BLOCK = 512
+#: Shingles in a block. Members with many shingles make blocks of fewer members.
+BLOCK_SHINGLES = 1 << 20
 
 
 def signature_estimate(a: str, b: str, minima: int) -> Column:
@@ -92,6 +94,9 @@ class _Block:
     def __init__(self, members: pa.StructArray):
         self.id, self.component = (members.field(c).to_numpy(zero_copy_only=False) for c in ("id", "component"))
         self.sketch = members.field("sketch").flatten().to_numpy().view(np.uint64).reshape(len(members), -1)
+        shingles = members.field("shingles") if members.type.get_field_index("shingles") >= 0 else None
+        self.shingles = None if shingles is None else shingles.flatten().to_numpy()
+        self.first = None if shingles is None else np.append(0, np.cumsum(shingles.value_lengths().to_numpy()))
 
     def estimates(self, sketch: np.ndarray, minima: int) -> np.ndarray:
         """``signature_estimate`` of each member against one sketch."""
@@ -140,17 +145,58 @@ def _trees(members: DataFrame, minima: int, least: float) -> DataFrame:
     return blocks.select("members").mapInArrow(connect, "a long, b long")
 
 
-def _all_pairs(members: DataFrame, minima: int, least: float) -> DataFrame:
-    """Every pair ``(a, b)`` of different components in large buckets whose estimate is at least ``least``.
+class _Overlap:
+    """The shingles that members of one block share with those of another."""
+
+    def __init__(self, ours: _Block, theirs: _Block):
+        values, codes = np.unique(np.concatenate([ours.shingles, theirs.shingles]), return_inverse=True)
+        self.ours, self.theirs = np.split(codes, [len(ours.shingles)])
+        self.first, self.starts, self.sizes = ours.first, theirs.first[:-1], np.diff(theirs.first)
+        self.marked = np.zeros(len(values), bool)
+
+    def similar(self, i: int, percent: int) -> np.ndarray:
+        """Which of their members share ``percent`` of the union with our member ``i``."""
+        mine = self.ours[self.first[i] : self.first[i + 1]]
+        self.marked[mine] = True
+        shared = np.add.reduceat(self.marked[self.theirs], self.starts, dtype=np.int64)
+        self.marked[mine] = False
+        return 100 * shared >= percent * (len(mine) + self.sizes - shared)
+
+
+def _joining_links(ours: _Block, theirs: _Block, minima: int, least: float, percent: int) -> tuple[list, list]:
+    """True links that join all components of two blocks that any link joins: fewer than there are members."""
+    overlap, a, b = None, [], []
+    for i, sketch in enumerate(ours.sketch):
+        likely = (theirs.estimates(sketch, minima) >= least) & (theirs.component != ours.component[i])
+        if not likely.any():
+            continue
+        overlap = overlap or _Overlap(ours, theirs)
+        linked = np.flatnonzero(likely & overlap.similar(i, percent))
+        joined, at = np.unique(theirs.component[linked], return_index=True)
+        a.append(np.full(len(at), ours.id[i]))
+        b.append(theirs.id[linked[at]])
+        for block in (ours, theirs):
+            block.component = np.where(np.isin(block.component, joined), ours.component[i], block.component)
+    return a, b
+
+
+def _all_pairs(members: DataFrame, minima: int, least: float, percent: int, staging: Staging) -> DataFrame:
+    """Pairs ``(a, b)`` of different components in large buckets, each member compared with the whole bucket.
 
     The members outside the largest component, in blocks, meet all members, in blocks. Each
     two blocks are a row of their own, so that a very large bucket is spread over many tasks.
+    With ``shingles``, the pairs are links, and just enough of them to join what any link joins;
+    without, they are all pairs whose estimate is at least ``least``.
     """
+    exact = "shingles" in members.columns
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for ours, theirs in zip(batch.column("ours"), batch.column("theirs")):
                 ours, theirs = _Block(ours.values), _Block(theirs.values)
+                if exact:
+                    yield _pair_batch(*_joining_links(ours, theirs, minima, least, percent))
+                    continue
                 a, b = [], []
                 for i, sketch in enumerate(ours.sketch):
                     likely = (theirs.estimates(sketch, minima) >= least) & (theirs.component != ours.component[i])
@@ -158,14 +204,20 @@ def _all_pairs(members: DataFrame, minima: int, least: float) -> DataFrame:
                     a.append(np.full(len(b[-1]), ours.id[i]))
                 yield _pair_batch(a, b)
 
-    def blocks(rows: DataFrame, name: str, mine: str, count: Column, other: str, others: Column) -> DataFrame:
-        block = F.pmod(F.xxhash64("bucket", "id"), count)
-        packed = rows.groupBy("bucket", block.alias(mine), others.alias("_others")).agg(F.collect_list(F.struct("id", "component", "sketch")).alias(name))
-        return packed.select("bucket", mine, F.explode(F.sequence(F.lit(0).cast("long"), F.col("_others") - 1)).alias(other), name)
+    fields = ["id", "component", "sketch", *(["shingles"] if exact else [])]
+    room = F.lit(BLOCK_SHINGLES // BLOCK) + (F.size("shingles") if exact else F.lit(0))
+    apart = F.col("component") != F.col("largest")
+    rooms = members.groupBy("bucket").agg(F.sum(room).alias("all"), F.sum(F.when(apart, room)).alias("apart"))
+    counts = rooms.where("apart > 0").select("bucket", *[F.ceil(F.col(c) / BLOCK_SHINGLES).alias(f"{c}_blocks") for c in ("all", "apart")])
+    members = staging.save(lookup(members, counts, "bucket", "id"))
 
-    ours, all_ = F.ceil(F.col("apart") / BLOCK), F.ceil(F.col("size") / BLOCK)
-    left = blocks(members.where("component <> largest"), "ours", "i", ours, "j", all_)
-    right = blocks(members, "theirs", "j", all_, "i", ours)
+    def blocks(rows: DataFrame, name: str, mine: str, count: str, other: str, others: str) -> DataFrame:
+        block = F.pmod(F.xxhash64("bucket", "id"), F.col(count))
+        packed = rows.groupBy("bucket", block.alias(mine), others).agg(F.collect_list(F.struct(*fields)).alias(name))
+        return packed.select("bucket", mine, F.explode(F.sequence(F.lit(0).cast("long"), F.col(others) - 1)).alias(other), name)
+
+    left = blocks(members.where(apart), "ours", "i", "apart_blocks", "j", "all_blocks")
+    right = blocks(members, "theirs", "j", "all_blocks", "i", "apart_blocks")
     return left.join(right, ["bucket", "i", "j"]).select("ours", "theirs").mapInArrow(compare, "a long, b long")
 
 
@@ -177,13 +229,16 @@ def bucket_components(
     least: float,
     confirmed: Callable[[DataFrame], DataFrame],
     staging: Staging,
+    shingles: Callable[[DataFrame], DataFrame] | None = None,
+    percent: int = 75,
 ) -> DataFrame:
     """Components, as ``connected_components`` returns them, over the links inside buckets.
 
     ``shared(id, bucket)`` holds the members of buckets, ``links(a, b)`` the links known so
     far, ``sketches(id, sketch)`` the packed low bits of ``minima`` minima; ``confirmed``
     keeps the true links of a table of pairs and stages them. Pairs whose estimated similarity is
-    below ``least`` are taken as not linked.
+    below ``least`` are taken as not linked. ``shingles`` gives the distinct ``(id, shingles)`` of a
+    table of ids; with it, members that share less than ``percent`` of their union never become pairs.
 
     No other pair of a bucket is left out, unless its members are known to be connected. To keep
     these many, the members of a large bucket are first connected by a tree of their most similar
@@ -196,7 +251,9 @@ def bucket_components(
         members = staging.save(lookup(members, _mixed(members), "bucket", "id"))
         large = staging.save(lookup(members.where(F.col("size") > SMALL), sketches, "id", "bucket"))
         if last:
-            pairs = _all_pairs(large, minima, least)
+            if shingles:
+                large = lookup(large, shingles(large.select("id").distinct()), "id", "bucket")
+            pairs = _all_pairs(large, minima, least, percent, staging)
         else:
             pairs = _pairs_of_small(members).union(_trees(large, minima, least))
         more = confirmed(staging.save(pairs.distinct()))

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from lexitally.llm.components import bucket_components, signature_estimate
 from lexitally.llm.near_duplicates import packed_low_bits
 from lexitally.llm.staging import Staging, bound, lookup, with_smallest
-from lexitally.llm.words import long_lists, mixed, slices, text_bytes
+from lexitally.llm.words import long_lists, mixed, ragged_lists, slices, text_bytes
 
 SHINGLE_CHARS = 10
 BANDS, ROWS = 10, 3
@@ -93,6 +93,13 @@ def _distinct_shingles(lines: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return values, rows[at]
 
 
+def _shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in slices(batches, "line", _SLICE):
+        hashes, begins = line_shingles(batch.column("line"))
+        sets = [np.unique(part) for part in np.split(hashes, begins[1:])]
+        yield pa.record_batch({"id": batch.column("id"), "shingles": ragged_lists(np.concatenate(sets), [len(s) for s in sets])})
+
+
 def _confirm(percent: int):
     def confirmed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "line_a", _SLICE):
@@ -129,7 +136,8 @@ def line_groups(lines: DataFrame, staging: Staging, percent: int = 75) -> DataFr
         sketched = lookup(pairs, sketches.toDF("b", "sketch_b"), "b", "a").join(sketches.toDF("a", "sketch_a"), "a")
         return staging.save(_confirmed(staging.save(sketched.where(likely).select("a", "b")), texts, percent))
 
-    component = bucket_components(shared, confirmed(staging.save(pairs)), sketches, _MINIMA, least, confirmed, staging)
+    shingles = lambda ids: texts.join(ids, "id").select("id", "line").mapInArrow(_shingles, "id long, shingles array<long>")
+    component = bucket_components(shared, confirmed(staging.save(pairs)), sketches, _MINIMA, least, confirmed, staging, shingles, percent)
     return component.toDF("id", "group")
 
 

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from lexitally.llm.components import LOW_BITS, bucket_components, signature_estimate
 from lexitally.llm.staging import Staging, lookup, with_smallest
-from lexitally.llm.words import hash_words, long_lists, mixed, slices
+from lexitally.llm.words import hash_words, long_lists, mixed, ragged_lists, slices
 
 SHINGLE_WORDS = 5
 BANDS, ROWS = 32, 4
@@ -100,6 +100,12 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
+def _shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in slices(batches, "text"):
+        sets = list(shingle_sets(batch.column("text")))
+        yield pa.record_batch({"id": batch.column("id"), "shingles": ragged_lists(np.concatenate(sets), [len(s) for s in sets])})
+
+
 def _confirm(percent: int):
     def confirmed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text_a"):
@@ -157,7 +163,8 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     links = _confirmed(staging.save(nearest), firsts, texts, percent, staging)
     compared = firsts.select("id", F.col("low").alias("sketch"))
     confirmed = lambda pairs: _confirmed(pairs, firsts, texts, percent, staging)
-    component = bucket_components(shared, links, compared, _MINIMA, percent / 100 - MARGIN, confirmed, staging)
+    shingles = lambda ids: texts.join(ids, "id").select("id", "text").mapInArrow(_shingles, "id long, shingles array<long>")
+    component = bucket_components(shared, links, compared, _MINIMA, percent / 100 - MARGIN, confirmed, staging, shingles, percent)
 
     placed = lookup(classes, component.toDF("smallest", "component"), "smallest", "id", "left")
     placed = placed.select("id", "set_a", "set_b", F.coalesce("component", "smallest").alias("component_id"))

@@ -6,6 +6,7 @@ import pytest
 from lexitally.llm.components import bucket_components
 from lexitally.llm.near_duplicates import packed_low_bits
 from lexitally.llm.staging import Staging
+from lexitally.llm.words import mixed
 
 
 @pytest.mark.parametrize("minima, equal", [(128, 97), (30, 23)])
@@ -26,3 +27,29 @@ def test_every_link_of_a_large_bucket_is_found(spark, minima, equal):
     links = spark.createDataFrame([], "a long, b long")
     found = bucket_components(shared, links, sketches, minima, 0.5, confirmed, staging)
     assert sorted(tuple(r) for r in found.collect()) == [(n + i, i) for i in range(n)]
+
+
+def test_members_that_share_too_little_never_become_pairs(spark):
+    # Made-up sets in one bucket: 300 members that all share 60 of their 100 shingles, and two near-duplicates of members.
+    n = 300
+    sets = [np.append(np.arange(60), 1000 * (i + 1) + np.arange(40)) for i in range(n)]
+    sets += [np.append(sets[i][:-1], 7 + i) for i in (5, 290)]
+    rng = np.random.default_rng(5)
+    factors, shifts = (rng.integers(1, 1 << 63, (128, 1), dtype=np.uint64) * np.uint64(2) + np.uint64(1) for _ in range(2))
+    least = np.stack([(factors * mixed(np.unique(s).astype(np.uint64)) + shifts).min(axis=1) for s in sets])
+    packed = packed_low_bits(least.ravel()).view(np.int64).reshape(len(sets), -1)
+    sketches = spark.createDataFrame([(i, s.tolist()) for i, s in enumerate(packed)], "id long, sketch array<long>")
+    shingles = spark.createDataFrame([(i, np.unique(s).tolist()) for i, s in enumerate(sets)], "id long, shingles array<long>")
+    staging, proposed = Staging(spark, "components"), []
+
+    def confirmed(pairs):
+        proposed.append(pairs.count())
+        return staging.save(pairs.where(f"(a = {n} AND b = 5) OR (a = {n + 1} AND b = 290)"))
+
+    links = spark.createDataFrame([], "a long, b long")
+    found = bucket_components(
+        spark.range(len(sets)).selectExpr("id", "7L AS bucket"), links, sketches, 128, 0.2, confirmed, staging,
+        lambda ids: shingles.join(ids, "id"), 75,
+    )
+    assert sorted(tuple(r) for r in found.collect()) == [(n, 5), (n + 1, 290)]
+    assert sum(proposed) <= 2 * len(sets)
