@@ -107,6 +107,19 @@ def test_windows_close_once_and_idle_windows_stay_empty(spark, tmp_path):
     ]
 
 
+def test_many_new_files_are_looked_up_in_few_tasks(spark, tmp_path):
+    few = 4 * spark.sparkContext.defaultParallelism
+    for i in range(few + 40):
+        (tmp_path / f"{i}.txt").write_text(f"line {i}\n")
+    query = start(watch_folder(spark, str(tmp_path)), f"{tmp_path}-checkpoint", path=f"{tmp_path}-out", trigger=AVAILABLE_NOW)
+    run_until_done(query)
+    assert spark.read.parquet(f"{tmp_path}-out").count() == few + 40
+    tracker = spark.sparkContext.statusTracker()
+    jobs_run = [tracker.getJobInfo(job) for job in tracker.getJobIdsForGroup(str(query.runId))]
+    stages = [tracker.getStageInfo(stage) for job in jobs_run for stage in job.stageIds]
+    assert stages and max(stage.numTasks for stage in stages) <= few
+
+
 def test_watched_folder_reads_each_file_once(spark, tmp_path):
     watched, cp, out = tmp_path / "watched", str(tmp_path / "cp"), str(tmp_path / "out")
     (watched / "sub dir").mkdir(parents=True)
