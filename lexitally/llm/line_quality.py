@@ -153,6 +153,20 @@ def _scorer(emission: np.ndarray, transition: np.ndarray):
     return score
 
 
+def _featured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in slices(batches, "text", SLICE_BYTES):
+        features, _, first = line_features(batch.column("text"))
+        lists = pa.ListArray.from_arrays(pa.array(first * FEATURES, pa.int32()), pa.array(features.ravel()))
+        yield pa.record_batch({"_id": batch.column("_id"), "quality": batch.column("quality"), "features": lists})
+
+
+def training_lines(texts: DataFrame) -> DataFrame:
+    """``(_id, quality, features)`` per row of ``texts(_id, quality, text)``: the features of all its lines, one after the other."""
+    return texts.select("_id", F.col("quality").cast("int").alias("quality"), "text").mapInArrow(
+        _featured, f"_id {texts.schema['_id'].dataType.simpleString()}, quality int, features array<double>"
+    )
+
+
 def held_out(id_col: str):
     """A fixed quarter of the ids, never trained on."""
     return F.coalesce(F.crc32(F.col(id_col).cast("string").cast("binary")) % 4 == 2, F.lit(False))
@@ -169,11 +183,13 @@ def fit_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text
     known = known.groupBy(id_col).agg(F.min("quality").alias("quality"), F.max("quality").alias("_most")).where("quality = _most")
     sample = known.orderBy(F.xxhash64(id_col), id_col).limit(limit).select(F.col(id_col).alias("_id"), "quality")
     texts = docs.select(F.col(id_col).alias("_id"), F.col(text_col).cast("string").alias("text"))
-    # The sample has at most ``limit`` rows, whatever the number of documents.
-    rows = texts.join(F.broadcast(sample), "_id").dropDuplicates(["_id"]).orderBy("_id").toArrow()
+    # The sample has at most ``limit`` rows, whatever the number of documents. Its texts stay on the executors.
+    rows = training_lines(texts.join(F.broadcast(sample), "_id").dropDuplicates(["_id"])).orderBy("_id").toArrow()
     if not rows.num_rows:
         return np.zeros(3 * FEATURES), np.zeros((2, 2))
-    features, _, first = line_features(rows.column("text"))
+    lines = rows.column("features").combine_chunks()
+    features = lines.flatten().to_numpy().reshape(-1, FEATURES)
+    first = np.append(0, np.cumsum(lines.value_lengths().to_numpy())) // FEATURES
     return train(with_neighbours(features, first), first, rows.column("quality").to_numpy())
 
 

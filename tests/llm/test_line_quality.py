@@ -1,5 +1,6 @@
 """The line field: exact marginals by enumeration, and accuracy on documents kept from training."""
 
+import os
 from itertools import product
 
 import numpy as np
@@ -50,3 +51,17 @@ def test_odd_rows(spark):
     assert [r.score for r in score_quality(df, model).collect()] == [0.5] * 4
     assert sorted(keep_good(df, model, threshold=0.5).collect()[0].asDict()) == ["doc_id", "score", "text"]
     assert keep_good(df, model, threshold=0.5).count() == 4 and score_quality(df.limit(0), model).count() == 0
+
+
+def test_training_texts_stay_on_the_executors(spark, monkeypatch):
+    driver = os.getpid()
+
+    def elsewhere(texts):
+        assert os.getpid() != driver, "the sample's texts are read on the driver"
+        return line_features(texts)
+
+    docs = spark.createDataFrame([(i, "a b c\n" * i if i % 2 else "x ! y\n" * i) for i in range(40)], "doc_id long, text string")
+    labels = docs.selectExpr("doc_id", "CAST(doc_id % 2 AS int) AS quality")
+    monkeypatch.setattr("lexitally.llm.line_quality.line_features", elsewhere)
+    emission, _ = fit_quality(docs, labels)
+    assert emission.any()
