@@ -245,21 +245,24 @@ def bucket_components(
     pairs. Only what is still apart then is compared with the whole bucket.
     """
     component = connected_components(links, staging)
+    shared = shared.select("id", "bucket")
     for last in (False, True):
-        members = lookup(shared.select("id", "bucket"), component.toDF("id", "component"), "id", "bucket", "left")
+        members = lookup(shared, component.toDF("id", "component"), "id", "bucket", "left")
         members = staging.save(members.withColumn("component", F.coalesce("component", "id")))
         members = staging.save(lookup(members, _mixed(members), "bucket", "id"))
-        large = staging.save(lookup(members.where(F.col("size") > SMALL), sketches, "id", "bucket"))
         if last:
+            large = members
             if shingles:
-                large = lookup(large, shingles(large.select("id").distinct()), "id", "bucket")
+                # Staged, as it is read several times and has a row for each bucket of a member.
+                large = staging.save(lookup(large, shingles(large.select("id").distinct()), "id", "bucket"))
             pairs = _all_pairs(large, minima, least, percent, staging)
         else:
+            large = staging.save(lookup(members.where(F.col("size") > SMALL), sketches, "id", "bucket"))
             pairs = _pairs_of_small(members).union(_trees(large, minima, least))
         more = confirmed(staging.save(pairs.distinct()))
         if not more.isEmpty():
             component = connected_components(component.toDF("a", "b").union(more), staging)
         if large.isEmpty():
             break
-        shared = large
+        shared = large.select("id", "bucket", "sketch")
     return component

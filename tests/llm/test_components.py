@@ -53,3 +53,25 @@ def test_members_that_share_too_little_never_become_pairs(spark):
     )
     assert sorted(tuple(r) for r in found.collect()) == [(n, 5), (n + 1, 290)]
     assert sum(proposed) <= 2 * len(sets)
+
+
+def test_shingles_are_joined_to_members_once(spark):
+    # Made-up signatures: one bucket of 200 members that look alike, and sets that have nothing in common.
+    n = 200
+    sketches = spark.range(n).selectExpr("id", "array(1L, 2L, 3L, 4L, 5L, 6L, 7L, 8L) AS sketch")
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    def shingles(ids):
+        return ids.selectExpr("id", "array(id) AS shingles").mapInArrow(counted, "id long, shingles array<long>")
+
+    staging = Staging(spark, "components")
+    none = spark.createDataFrame([], "a long, b long")
+    shared = spark.range(n).selectExpr("id", "7L AS bucket")
+    found = bucket_components(shared, none, sketches, 128, 0.5, lambda pairs: staging.save(pairs.where("false")), staging, shingles, 75)
+    assert found.count() == 0
+    assert read.value == n
