@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lexitally.llm.main_text import STOP_WORDS
-from lexitally.llm.words import hash_words, mixed, slices, text_bytes
+from lexitally.llm.words import hash_words, in_small_batches, mixed, slices, text_bytes
 
 #: Labelled documents the field is trained on; more don't change the result noticeably.
 TRAINING_DOCUMENTS = 3000
@@ -200,7 +200,7 @@ def score_quality(docs: DataFrame, model, id_col: str = "doc_id", text_col: str
     are scored like others; other columns are ignored; an empty table gives an empty result.
     """
     source = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
-    return source.mapInArrow(_scorer(*model), "id long, score double").withColumnRenamed("id", id_col)
+    return in_small_batches(source).mapInArrow(_scorer(*model), "id long, score double").withColumnRenamed("id", id_col)
 
 
 def keep_good(docs: DataFrame, model, text_col: str = "text", threshold: float = THRESHOLD) -> DataFrame:
@@ -212,4 +212,4 @@ def keep_good(docs: DataFrame, model, text_col: str = "text", threshold: float =
             parts = slices(iter([pa.record_batch({"text": texts})]), "text", SLICE_BYTES)
             yield pa.array(np.concatenate([text_scores(part.column("text"), *model) for part in parts]))
 
-    return docs.where(score(F.col(text_col).cast("string")) >= threshold)
+    return in_small_batches(docs).where(score(F.col(text_col).cast("string")) >= threshold)

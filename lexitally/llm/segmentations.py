@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lexitally.llm.words import mixed, powers, slices, text_bytes
+from lexitally.llm.words import in_small_batches, mixed, powers, slices, text_bytes
 
 #: Segmentations drawn per text.
 SAMPLES = 2
@@ -343,7 +343,7 @@ def _next_parts(lattice, live, parts, salt, rank) -> list[tuple]:
 def _sampler(model_file: str, samples: int):
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = load_pieces(model_file)
-        for batch in slices(batches, "text", 1 << 19):
+        for batch in slices(batches, "text", 1 << 17):
             found = list(sample_segmentations(batch.column("text"), batch.column("key").to_numpy(), pieces, samples))
             rows, ranks, paths, logs, perturbed, inclusions, lattices = zip(*found)
             empty = batch.column("n_bytes").to_numpy()[list(rows)] == 0
@@ -387,7 +387,7 @@ def segment_texts(
         text.alias("text"),
     )
     schema = "id long, rank int, pieces array<int>, log_probability double, perturbed double, inclusion double"
-    return source.mapInArrow(_sampler(model_file, samples), schema).withColumnRenamed("id", id_col)
+    return in_small_batches(source).mapInArrow(_sampler(model_file, samples), schema).withColumnRenamed("id", id_col)
 
 
 def _decoder(model_file: str):

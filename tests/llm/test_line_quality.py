@@ -5,8 +5,9 @@ from itertools import product
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import functions as F
 
-from lexitally.llm.line_quality import fit_quality, held_out, keep_good, line_features, marginals, score_quality
+from lexitally.llm.line_quality import FEATURES, fit_quality, held_out, keep_good, line_features, marginals, score_quality
 from tests.conftest import tables
 
 
@@ -65,3 +66,14 @@ def test_training_texts_stay_on_the_executors(spark, monkeypatch):
     monkeypatch.setattr("lexitally.llm.line_quality.line_features", elsewhere)
     emission, _ = fit_quality(docs, labels)
     assert emission.any()
+
+
+def test_long_texts_come_in_small_batches(spark):
+    docs = spark.range(0, 4000, 1, 1).select(F.col("id").alias("doc_id"), F.repeat(F.lit("word "), 1000).alias("text"))
+    keep_good(docs, ([0.0] * 3 * FEATURES, [[0.0] * 2] * 2))
+
+    def sizes(batches):
+        for batch in batches:
+            yield pa.record_batch({"bytes": pa.array([batch.nbytes])})
+
+    assert docs.mapInArrow(sizes, "bytes long").agg(F.max("bytes")).first()[0] < 5_000_000
