@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 
 from lexitally.llm.components import bucket_components, signature_estimate
 from lexitally.llm.near_duplicates import packed_low_bits
-from lexitally.llm.staging import Staging, bound, lookup, with_smallest
-from lexitally.llm.words import long_lists, mixed, ragged_lists, slices, text_bytes
+from lexitally.llm.staging import Staging, bound, lookup, sharing
+from lexitally.llm.words import in_small_batches, long_lists, mixed, ragged_lists, slices, text_bytes
 
 SHINGLE_CHARS = 10
 BANDS, ROWS = 10, 3
@@ -31,7 +31,7 @@ MARGIN = 0.3
 
 _MINIMA = BANDS * ROWS
 #: Bytes of lines hashed at a time.
-_SLICE = 1 << 20
+_SLICE = 1 << 18
 _draw = np.random.default_rng(11)
 _MASKS = _draw.integers(0, 1 << 63, _MINIMA, dtype=np.uint64) * np.uint64(2) + _draw.integers(0, 2, _MINIMA, dtype=np.uint64)
 _PLACES = _draw.integers(1, 1 << 63, SHINGLE_CHARS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -121,9 +121,9 @@ def _confirmed(pairs: DataFrame, lines: DataFrame, percent: int) -> DataFrame:
 
 def line_groups(lines: DataFrame, staging: Staging, percent: int = 75) -> DataFrame:
     """``(id, group)`` for distinct non-empty lines ``(id, line)`` that are near another of smaller id."""
-    signatures = staging.save(lines.mapInArrow(_sign, "id long, keys array<long>, sketch array<long>"))
+    signatures = staging.save(in_small_batches(lines).mapInArrow(_sign, "id long, keys array<long>, sketch array<long>"))
     banded = signatures.select("id", F.explode("keys").alias("bucket"))
-    shared = staging.save(with_smallest(banded, ["bucket"], "id").where("members > 1").drop("members"))
+    shared = sharing(banded, "bucket", "id", staging)
     met = shared.select("id").distinct()
     texts = staging.save(lines.join(met, "id"))
     sketches = staging.save(signatures.select("id", "sketch").join(met, "id"))
@@ -156,7 +156,7 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     lines = docs.where(F.col(id_col).isNotNull()).select(*[c.alias(n) for n, c in place.items()], F.posexplode(F.split(text, "\n")).alias("_no", "line"))
     lines = lines.where(F.length("line") > 0).withColumn("id", F.xxhash64("line"))
     found = staging.save(lines.select("_id", "_crc", "_no", "id"))
-    distinct = staging.save(lines.select("id", "line").dropDuplicates(["id"]))
+    distinct = staging.save(lines.select("id", "line").distinct())
     groups = line_groups(distinct, staging, percent)
 
     grouped = lookup(found, groups, "id", "_id", "left").withColumn("group", F.coalesce("group", "id"))

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lexitally.llm.components import LOW_BITS, bucket_components, signature_estimate
-from lexitally.llm.staging import Staging, lookup, with_smallest
+from lexitally.llm.staging import Staging, lookup, sharing, with_smallest
 from lexitally.llm.words import hash_words, long_lists, mixed, ragged_lists, slices
 
 SHINGLE_WORDS = 5
@@ -150,7 +150,7 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     )
 
     banded = firsts.select("id", F.explode("bands").alias("bucket"))
-    shared = staging.save(with_smallest(banded, ["bucket"], "id").where("members > 1").drop("members"))
+    shared = sharing(banded, "bucket", "id", staging)
     texts = staging.save(source.join(shared.select("id").distinct(), "id").dropDuplicates(["id"]))
     nearest = (
         shared.where("id <> smallest")
